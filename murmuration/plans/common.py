@@ -4,17 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from murmuration.operators.parallel import spread
 from murmuration.operators.posts import filter_language
 from murmuration.sources import tables, terms
 from murmuration.sources.lexicon import Lexicon
 
 
-def statuses(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.statuses(spark, folder)
+def statuses(spark: SparkSession, folder: str, columns: list[str] | None = None,
+             spread_out: bool = False) -> DataFrame:
+    """Statuses, optionally pruned to ``columns`` and spread for per-row text work."""
+    df = tables.statuses(spark, folder)
+    if columns:
+        df = df.select(*columns)
+    return spread(df) if spread_out else df
 
 
-def english(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
-    return filter_language(tables.statuses(spark, folder), lang)
+def english(spark: SparkSession, folder: str, lang: str = "en", columns: list[str] | None = None,
+            spread_out: bool = False) -> DataFrame:
+    """Statuses in one language (pushed into the scan), optionally pruned and spread."""
+    df = filter_language(tables.statuses(spark, folder), lang)
+    if columns:
+        df = df.select(*columns)
+    return spread(df) if spread_out else df
 
 
 def lexicon(spark: SparkSession, folder: str) -> Lexicon:

@@ -21,9 +21,11 @@ from murmuration.schema import NEGATIVE, NEUTRAL, POSITIVE
 from murmuration.sources.lexicon import Lexicon
 
 
-def labelled_english(spark: SparkSession, folder: str, lexicon: Lexicon | None = None) -> DataFrame:
+def labelled_english(spark: SparkSession, folder: str, columns: list[str],
+                     lexicon: Lexicon | None = None) -> DataFrame:
+    """English posts pruned to ``columns`` (text included) with their lenient label."""
     lex = lexicon or common.lexicon(spark, folder)
-    return scoring.with_lenient_label(common.english(spark, folder), lex)
+    return scoring.with_lenient_label(common.english(spark, folder, columns=columns, spread_out=True), lex)
 
 
 def label_counts(posts: DataFrame, ts: str, size_s: int) -> DataFrame:
@@ -33,17 +35,17 @@ def label_counts(posts: DataFrame, ts: str, size_s: int) -> DataFrame:
 
 def label_counts_10s(spark: SparkSession, folder: str) -> DataFrame:
     """English posts per lenient label, tumbling 10 s windows of creation time."""
-    return label_counts(labelled_english(spark, folder), "created_at", 10)
+    return label_counts(labelled_english(spark, folder, ["created_at", "text"]), "created_at", 10)
 
 
 def label_counts_30s(spark: SparkSession, folder: str) -> DataFrame:
     """English posts per lenient label, tumbling 30 s windows of creation time."""
-    return label_counts(labelled_english(spark, folder), "created_at", 30)
+    return label_counts(labelled_english(spark, folder, ["created_at", "text"]), "created_at", 30)
 
 
 def label_counts_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """English posts per lenient label, tumbling 10 s windows of arrival time."""
-    return label_counts(labelled_english(spark, folder), "received_at", 10)
+    return label_counts(labelled_english(spark, folder, ["received_at", "text"]), "received_at", 10)
 
 
 def _label_counts_sql(ts: str, size_s: int) -> str:
@@ -71,7 +73,7 @@ def _label_breakdown() -> list:
 def sentiment_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient labels per language code over all posts; null lang is its own group."""
     lex = common.lexicon(spark, folder)
-    posts = scoring.with_lenient_label(common.statuses(spark, folder), lex)
+    posts = scoring.with_lenient_label(common.statuses(spark, folder, ["lang", "text"], spread_out=True), lex)
     return posts.groupBy("lang", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -80,9 +82,10 @@ SENTIMENT_BY_LANGUAGE_SQL = f"WITH {SCORED_CTE} SELECT lang, label, count(*) AS
 
 def geo_cell_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient labels of geotagged English posts per one-degree grid cell."""
-    posts = labelled_english(spark, folder).where(
+    english = common.english(spark, folder).where(
         F.col("geo.latitude").isNotNull() & F.col("geo.longitude").isNotNull()
-    )
+    ).select("geo", "text")
+    posts = scoring.with_lenient_label(english, common.lexicon(spark, folder))
     return posts.groupBy(
         F.floor("geo.latitude").cast("int").alias("cell_lat"),
         F.floor("geo.longitude").cast("int").alias("cell_lon"),
@@ -104,7 +107,8 @@ def author_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     partial aggregation reduces its rows to one per task before the shuffle.
     """
     lex = common.lexicon(spark, folder)
-    posts = scoring.with_strict_score(scoring.with_lenient_label(common.english(spark, folder), lex), lex)
+    english = common.english(spark, folder, columns=["user", "text"], spread_out=True)
+    posts = scoring.with_strict_score(scoring.with_lenient_label(english, lex), lex)
     return posts.groupBy(F.col("user.id").alias("user_id")).agg(
         *_label_breakdown(), F.avg("score").alias("mean_score")
     )
@@ -123,7 +127,7 @@ FROM scored WHERE lang = 'en' GROUP BY 1
 
 def tag_sentiment(spark: SparkSession, folder: str, min_posts: int = 3) -> DataFrame:
     """Per hashtag: English posts carrying it (once per post) by lenient label."""
-    posts = scoring.with_hashtags(labelled_english(spark, folder))
+    posts = scoring.with_hashtags(labelled_english(spark, folder, ["text"]))
     per_tag = posts.select(F.explode(F.array_distinct("tags")).alias("tag"), "label")
     return (
         per_tag.groupBy("tag").agg(*_label_breakdown())
@@ -145,7 +149,7 @@ FROM t GROUP BY tag HAVING count(*) >= 3
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Number of English posts per strict score."""
     lex = common.lexicon(spark, folder)
-    posts = scoring.with_strict_score(common.english(spark, folder), lex)
+    posts = scoring.with_strict_score(common.english(spark, folder, columns=["text"], spread_out=True), lex)
     return posts.groupBy("score").agg(F.count(F.lit(1)).alias("posts"))
 
 
@@ -154,7 +158,7 @@ SCORE_HISTOGRAM_SQL = f"WITH {SCORED_CTE} SELECT score, count(*) AS posts FROM s
 
 def english_words(spark: SparkSession, folder: str, lexicon: Lexicon) -> DataFrame:
     """One row per lenient token occurrence in English posts."""
-    posts = scoring.with_lenient_tokens(common.english(spark, folder), lexicon)
+    posts = scoring.with_lenient_tokens(common.english(spark, folder, columns=["text"], spread_out=True), lexicon)
     return posts.select(F.explode("lenient_tokens").alias("word"))
 
 
@@ -183,7 +187,7 @@ def lexicon_word_hits(spark: SparkSession, folder: str) -> DataFrame:
     """
     lex = common.lexicon(spark, folder)
     polar = lex.polar_words
-    posts = scoring.with_lenient_tokens(common.english(spark, folder), lex)
+    posts = scoring.with_lenient_tokens(common.english(spark, folder, columns=["text"], spread_out=True), lex)
     hits = posts.select(F.filter("lenient_tokens", lambda w: w.isin(polar) if polar else F.lit(False)).alias("hits"))
     occurrences = hits.select("hits", F.posexplode("hits").alias("pos", "word"))
     first = F.array_position(F.col("hits"), F.col("word")) == F.col("pos") + 1
@@ -208,7 +212,7 @@ def out_of_lexicon_words(spark: SparkSession, folder: str, min_count: int = 5) -
     """Frequent a-z words of English posts that no word list covers."""
     lex = common.lexicon(spark, folder)
     known = lex.all_words
-    posts = scoring.with_lenient_tokens(common.english(spark, folder), lex)
+    posts = scoring.with_lenient_tokens(common.english(spark, folder, columns=["text"], spread_out=True), lex)
     unknown = F.filter(
         "lenient_tokens",
         lambda w: text.is_alpha_word(w) & (~w.isin(known) if known else F.lit(True)),
@@ -229,9 +233,10 @@ GROUP BY word HAVING count(*) >= 5
 def term_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient labels per tracked term (any job, case-folded) in 30 s windows."""
     terms = common.all_terms(spark, folder)
-    posts = labelled_english(spark, folder)
+    posts = common.english(spark, folder, columns=["created_at", "text"], spread_out=True)
     if terms:
         posts = posts.where(keywords.mentions_any(F.col("text"), terms))
+    posts = scoring.with_lenient_label(posts, common.lexicon(spark, folder))
     per_term = posts.select(
         "created_at", "label", F.explode(keywords.matched_terms(F.col("text"), terms)).alias("term")
     )
@@ -243,7 +248,7 @@ TERM_LABEL_COUNTS_SQL = f"""
 WITH {SCORED_CTE},
 terms AS (SELECT DISTINCT lower(term) AS term FROM tracked_terms),
 m AS (SELECT s.created_at, s.label, t.term FROM scored s JOIN terms t
-      ON regexp_matches(s.text, '(?i)(^|[^\\p{{L}}\\p{{N}}_])(' || regexp_escape(t.term) || ')($|[^\\p{{L}}\\p{{N}}_])')
+      ON contains(lower(s.text), t.term) AND regexp_matches(s.text, '(?i)(^|[^\\p{{L}}\\p{{N}}_])(' || regexp_escape(t.term) || ')($|[^\\p{{L}}\\p{{N}}_])')
       WHERE s.lang = 'en')
 SELECT {window_bounds('created_at', 30)}, term, label, count(*) AS n FROM m GROUP BY ALL
 """

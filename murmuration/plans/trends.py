@@ -27,6 +27,10 @@ def tag_occurrences(posts: DataFrame) -> DataFrame:
     return scoring.explode_hashtags(posts, "created_at")
 
 
+def _posts(spark: SparkSession, folder: str) -> DataFrame:
+    return common.statuses(spark, folder, ["created_at", "text"], spread_out=True)
+
+
 def tag_counts(posts: DataFrame, size_s: int, slide_s: int = SLIDE_S) -> DataFrame:
     counts = sliding_counts(tag_occurrences(posts), "created_at", "tag", size_s, slide_s)
     return counts.select("window_start", "window_end", "tag", "n")
@@ -41,32 +45,32 @@ def top_tags(posts: DataFrame, size_s: int, k: int = 10, slide_s: int = SLIDE_S)
 
 def tag_counts_60s(spark: SparkSession, folder: str) -> DataFrame:
     """Hashtag occurrences in 60 s windows sliding every 2 s."""
-    return tag_counts(common.statuses(spark, folder), 60)
+    return tag_counts(_posts(spark, folder), 60)
 
 
 def tag_counts_10s(spark: SparkSession, folder: str) -> DataFrame:
     """Hashtag occurrences in 10 s windows sliding every 2 s."""
-    return tag_counts(common.statuses(spark, folder), 10)
+    return tag_counts(_posts(spark, folder), 10)
 
 
 def tag_counts_gapped(spark: SparkSession, folder: str) -> DataFrame:
     """Hashtag occurrences in 5 s windows taken every 20 s."""
-    counts = gapped_counts(tag_occurrences(common.statuses(spark, folder)), "created_at", "tag", 5, 20)
+    counts = gapped_counts(tag_occurrences(_posts(spark, folder)), "created_at", "tag", 5, 20)
     return counts.select("window_start", "window_end", "tag", "n")
 
 
 def window_distinct_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct hashtags per 60 s window sliding every 2 s."""
-    counts = tag_counts(common.statuses(spark, folder), 60)
+    counts = tag_counts(_posts(spark, folder), 60)
     return distinct_per_window(counts, "tag", "distinct_tags")
 
 
 def top_tags_60s(spark: SparkSession, folder: str) -> DataFrame:
-    return top_tags(common.statuses(spark, folder), 60)
+    return top_tags(_posts(spark, folder), 60)
 
 
 def top_tags_10s(spark: SparkSession, folder: str) -> DataFrame:
-    return top_tags(common.statuses(spark, folder), 10)
+    return top_tags(_posts(spark, folder), 10)
 
 
 def approx_distinct_tags_60s(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,13 +79,13 @@ def approx_distinct_tags_60s(spark: SparkSession, folder: str) -> DataFrame:
     Each 2 s pane keeps one HyperLogLog sketch; a window unions its 30 pane
     sketches. Memory per window is fixed, whatever the number of tags.
     """
-    occ = tag_occurrences(common.statuses(spark, folder))
+    occ = tag_occurrences(_posts(spark, folder))
     return approx.sliding_distinct(occ, "created_at", "tag", 60, SLIDE_S, "distinct_tags_est")
 
 
 def approx_top_tags_60s(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-hitter hashtags per 60 s sliding window, count error within 0.5% of the window total."""
-    occ = tag_occurrences(common.statuses(spark, folder))
+    occ = tag_occurrences(_posts(spark, folder))
     return approx.sliding_heavy_hitters(occ, "created_at", "tag", 60, SLIDE_S)
 
 

@@ -35,89 +35,95 @@ def parse_time(s: Column) -> Column:
 
     Fractions beyond microseconds are cut. Second 60 is rejected.
     """
+    parts = F.split(s, "[-T:.Z]", -1)
+
     def part(i: int) -> Column:
-        return F.regexp_extract(s, TIME_PATTERN, i)
+        return F.get(parts, i)
 
-    matched = s.rlike(TIME_PATTERN)
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
+    fraction = F.when(F.size(parts) == 8, F.rpad(F.substring(part(6), 1, 6), 6, "0")).otherwise(F.lit("0"))
+    seconds = F.concat(part(5), F.lit("."), fraction).cast("decimal(8,6)")
     ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"),
+        part(0).cast("int"), part(1).cast("int"), part(2).cast("int"),
+        part(3).cast("int"), part(4).cast("int"), seconds, F.lit("UTC"),
     )
-    return F.when(matched & (part(6).cast("int") < 60), ts)
+    return F.when(s.rlike(TIME_PATTERN) & (part(5).cast("int") < 60), ts)
+
+
+def _once(*columns: Column) -> Column:
+    """Evaluate ``columns`` once per row as new columns.
+
+    Spark pushes filters below projections by substituting the projected
+    expressions, which would parse each payload again for every condition.
+    Columns produced by a generator cannot be substituted, so ``inline`` of a
+    one-element array keeps each value computed exactly once.
+    """
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Add ``v`` (parsed VARIANT) and ``reason`` (null for a valid post) to feed lines."""
+    """Parse feed lines once; add ``reason`` (null for a valid post) and the post fields."""
     payload = F.col("payload")
-    v = F.try_parse_json(payload)
-    parsed = lines.withColumn("v", v)
+    parsed = lines.select("*", _once(F.try_parse_json(payload).alias("v")))
     v = F.col("v")
 
-    def vtype(path: str) -> Column:
-        return F.schema_of_variant(F.variant_get(v, path, "variant"))
+    def member(path: str) -> Column:
+        return F.variant_get(v, path, "variant")
 
-    def has(path: str) -> Column:
-        return F.variant_get(v, path, "variant").isNotNull()
+    def vtype(path: str) -> Column:
+        return F.schema_of_variant(member(path))
 
-    whole_object = (
+    whole_object = F.coalesce(
         v.isNotNull()
         & F.schema_of_variant(v).startswith("OBJECT")
         # try_parse_json tolerates text after the first value; wrapping the
-        # payload in an array makes such trailing text a parse error.
-        & (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
+        # payload in an array makes such trailing text a parse error (null).
+        & (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1),
+        F.lit(False),
     )
-    created = F.variant_get(v, "$.created_at", "string")
+    created_text = F.try_variant_get(v, "$.created_at", "string")
+    created = parse_time(created_text)
     reason = (
         F.when(payload.rlike(r"\A\s*\z"), F.lit("empty"))
         .when(~whole_object, F.lit("malformed"))
-        .when((has("$.delete") | has("$.limit")) & ~has("$.id"), F.lit("notice"))
+        .when((member("$.delete").isNotNull() | member("$.limit").isNotNull()) & member("$.id").isNull(),
+              F.lit("notice"))
         .when(~F.coalesce(vtype("$.id").isin(*_INTEGER_TYPES), F.lit(False)), F.lit("bad_id"))
-        .when(
-            ~F.coalesce(vtype("$.created_at") == "STRING", F.lit(False))
-            | parse_time(created).isNull(),
-            F.lit("bad_time"),
-        )
+        .when(~F.coalesce(vtype("$.created_at") == "STRING", F.lit(False)) | created.isNull(), F.lit("bad_time"))
         .when(~F.coalesce(vtype("$.text") == "STRING", F.lit(False)), F.lit("bad_text"))
     )
-    return parsed.withColumn("reason", reason)
-
-
-def to_posts(classified: DataFrame) -> DataFrame:
-    """Valid lines as posts with the canonical post schema."""
-    v = F.col("v")
 
     def get(path: str, typ: str) -> Column:
         return F.try_variant_get(v, path, typ)
 
-    geo_is_object = F.coalesce(
-        F.schema_of_variant(F.variant_get(v, "$.geo", "variant")).startswith("OBJECT"), F.lit(False)
+    def is_object(path: str) -> Column:
+        return F.coalesce(vtype(path).startswith("OBJECT"), F.lit(False))
+
+    user = F.when(
+        is_object("$.user"),
+        F.struct(get("$.user.id", "bigint").alias("id"), get("$.user.screen_name", "string").alias("screen_name")),
     )
-    user_is_object = F.coalesce(
-        F.schema_of_variant(F.variant_get(v, "$.user", "variant")).startswith("OBJECT"), F.lit(False)
+    geo = F.when(
+        is_object("$.geo"),
+        F.struct(get("$.geo.latitude", "double").alias("latitude"),
+                 get("$.geo.longitude", "double").alias("longitude")),
     )
-    posts = classified.where(F.col("reason").isNull()).select(
-        get("$.id", "bigint").alias("post_id"),
-        parse_time(F.variant_get(v, "$.created_at", "string")).alias("created_at"),
-        get("$.text", "string").alias("text"),
-        get("$.lang", "string").alias("lang"),
-        F.when(
-            user_is_object,
-            F.struct(
-                get("$.user.id", "bigint").alias("id"),
-                get("$.user.screen_name", "string").alias("screen_name"),
-            ),
-        ).alias("user"),
-        F.when(
-            geo_is_object,
-            F.struct(
-                get("$.geo.latitude", "double").alias("latitude"),
-                get("$.geo.longitude", "double").alias("longitude"),
-            ),
-        ).alias("geo"),
+    return parsed.select(
+        "file_name", "line_no", "payload",
+        _once(
+            reason.alias("reason"),
+            get("$.id", "bigint").alias("post_id"),
+            created.alias("created_at"),
+            get("$.text", "string").alias("text"),
+            get("$.lang", "string").alias("lang"),
+            user.alias("user"),
+            geo.alias("geo"),
+        ),
     )
-    return posts.select(*POST_COLUMNS)
+
+
+def to_posts(classified: DataFrame) -> DataFrame:
+    """Valid lines as posts with the canonical post schema."""
+    return classified.where(F.col("reason").isNull()).select(*POST_COLUMNS)
 
 
 def rejects(classified: DataFrame) -> DataFrame:

@@ -51,8 +51,10 @@ class Lexicon:
 
     @classmethod
     def load(cls, lines: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> "Lexicon":
-        """Fetch the three sets, refusing lists larger than ``max_entries``."""
-        rows = lexicon_entries(lines).limit(max_entries + 1).collect()
+        """Fetch the three sets, refusing lists of more than ``max_entries`` lines."""
+        # Raw lines, bounded; repeats collapse in the sets below, so no shuffle.
+        wanted = lines.where(F.col("list").isin(*LIST_NAMES) & F.col("word").isNotNull())
+        rows = wanted.select("list", "word").limit(max_entries + 1).collect()
         if len(rows) > max_entries:
             raise LexiconTooLarge(
                 f"word lists hold more than {max_entries} entries; use the join-based scorer"
