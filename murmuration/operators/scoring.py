@@ -1,7 +1,9 @@
 """Attach tokens, scores, tallies and labels to posts.
 
-Every operator adds columns in place; the word lists travel inside the plan
-(see ``sources.lexicon``), so scoring is a narrow, shuffle-free projection.
+Every operator adds columns and keeps the input's. With a ``Lexicon`` the word
+lists travel inside the plan (see ``sources.lexicon``), so scoring is a narrow,
+shuffle-free projection. With a ``LexiconTable`` (lists too large to embed)
+the same columns come from the join-based scorer in ``operators.lexicon_join``.
 """
 
 from __future__ import annotations
@@ -10,35 +12,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.functions import sentiment, text
-from murmuration.sources.lexicon import Lexicon
+from murmuration.operators.lexicon_join import score_by_join
+from murmuration.sources.lexicon import Lexicon, LexiconTable
+
+Lists = Lexicon | LexiconTable
+
+
+def _joined(posts: DataFrame, lexicon: LexiconTable, **columns: str) -> DataFrame:
+    """Posts plus the named join-scorer outputs, renamed as requested."""
+    scored = score_by_join(posts, lexicon.entries, prefix="_scored_")
+    kept = [c for c in posts.columns if c not in columns]
+    return scored.select(*kept, *[F.col("_scored_" + src).alias(dst) for dst, src in columns.items()])
 
 
 def with_tokens(posts: DataFrame, column: str = "tokens") -> DataFrame:
     return posts.withColumn(column, text.tokenize(F.col("text")))
 
 
-def with_strict_tokens(posts: DataFrame, lexicon: Lexicon, column: str = "strict_tokens") -> DataFrame:
+def with_strict_tokens(posts: DataFrame, lexicon: Lists, column: str = "strict_tokens") -> DataFrame:
+    if isinstance(lexicon, LexiconTable):
+        return _joined(posts, lexicon, **{column: "strict_tokens"})
     return posts.withColumn(
         column, text.strict_tokens(text.tokenize(F.col("text")), lexicon.sorted("stop"))
     )
 
 
-def with_lenient_tokens(posts: DataFrame, lexicon: Lexicon, column: str = "lenient_tokens") -> DataFrame:
+def with_lenient_tokens(posts: DataFrame, lexicon: Lists, column: str = "lenient_tokens") -> DataFrame:
+    if isinstance(lexicon, LexiconTable):
+        return _joined(posts, lexicon, **{column: "lenient_tokens"})
     return posts.withColumn(
         column, text.lenient_tokens(text.tokenize(F.col("text")), lexicon.sorted("stop"))
     )
 
 
-def with_strict_score(posts: DataFrame, lexicon: Lexicon, column: str = "score") -> DataFrame:
+def with_strict_score(posts: DataFrame, lexicon: Lists, column: str = "score") -> DataFrame:
     """Strict score: sum of word polarities over the strict tokens."""
+    if isinstance(lexicon, LexiconTable):
+        return _joined(posts, lexicon, **{column: "score"})
     strict = text.strict_tokens(text.tokenize(F.col("text")), lexicon.sorted("stop"))
     return posts.withColumn(
         column, sentiment.score(strict, lexicon.sorted("positive"), lexicon.sorted("negative"))
     )
 
 
-def with_strict(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Adds strict_tokens and score (computed once from the tokens column)."""
+def with_strict(posts: DataFrame, lexicon: Lists) -> DataFrame:
+    """Adds strict_tokens and score."""
+    if isinstance(lexicon, LexiconTable):
+        return _joined(posts, lexicon, strict_tokens="strict_tokens", score="score")
     scored = with_strict_tokens(posts, lexicon)
     return scored.withColumn(
         "score",
@@ -46,16 +66,20 @@ def with_strict(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def with_lenient_label(posts: DataFrame, lexicon: Lexicon, column: str = "label") -> DataFrame:
+def with_lenient_label(posts: DataFrame, lexicon: Lists, column: str = "label") -> DataFrame:
     """Lenient label: sign of positive minus negative lenient tokens."""
+    if isinstance(lexicon, LexiconTable):
+        return _joined(posts, lexicon, **{column: "label"})
     lenient = text.lenient_tokens(text.tokenize(F.col("text")), lexicon.sorted("stop"))
     return posts.withColumn(
         column, sentiment.label(lenient, lexicon.sorted("positive"), lexicon.sorted("negative"))
     )
 
 
-def with_lenient(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def with_lenient(posts: DataFrame, lexicon: Lists) -> DataFrame:
     """Adds lenient_tokens and label."""
+    if isinstance(lexicon, LexiconTable):
+        return _joined(posts, lexicon, lenient_tokens="lenient_tokens", label="label")
     scored = with_lenient_tokens(posts, lexicon)
     return scored.withColumn(
         "label",
@@ -63,8 +87,10 @@ def with_lenient(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def with_tally(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def with_tally(posts: DataFrame, lexicon: Lists) -> DataFrame:
     """Adds positives, negatives and neutrals over the lenient tokens."""
+    if isinstance(lexicon, LexiconTable):
+        return _joined(posts, lexicon, positives="positives", negatives="negatives", neutrals="neutrals")
     lenient = text.lenient_tokens(text.tokenize(F.col("text")), lexicon.sorted("stop"))
     t = sentiment.tally(lenient, lexicon.sorted("positive"), lexicon.sorted("negative"))
     return posts.withColumn("_tally", t).select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from murmuration.operators.parallel import spread
 from murmuration.operators.posts import filter_language
 from murmuration.sources import tables, terms
-from murmuration.sources.lexicon import Lexicon
+from murmuration.sources.lexicon import Lexicon, LexiconTable, load_lexicon
 
 
 def statuses(spark: SparkSession, folder: str, columns: list[str] | None = None,
@@ -28,8 +28,9 @@ def english(spark: SparkSession, folder: str, lang: str = "en", columns: list[st
     return spread(df) if spread_out else df
 
 
-def lexicon(spark: SparkSession, folder: str) -> Lexicon:
-    return Lexicon.load(tables.read_table(spark, folder, "lexicon_lines"))
+def lexicon(spark: SparkSession, folder: str) -> Lexicon | LexiconTable:
+    """The word lists: in-plan sets when they fit the bound, else a table."""
+    return load_lexicon(tables.read_table(spark, folder, "lexicon_lines"))
 
 
 def job_terms(spark: SparkSession, folder: str, job: str) -> list[str]:

@@ -20,7 +20,9 @@ from murmuration.operators.posts import dedupe_posts
 from murmuration.plans import common
 from murmuration.plans.annotation_jobs import gold_labelled_posts
 from murmuration.schema import LABELS, NEGATIVE, NEUTRAL, POSITIVE
-from murmuration.sources.lexicon import Lexicon
+from murmuration.operators import scoring
+from murmuration.operators.lexicon_join import score_by_join
+from murmuration.sources.lexicon import Lexicon, LexiconTable
 
 # Class indices of the classifier, in this fixed order.
 CLASS_OF = {label: float(i) for i, label in enumerate(LABELS)}
@@ -35,18 +37,26 @@ def held_out(post_id) -> F.Column:
     return F.pmod(post_id, F.lit(5)) == 0
 
 
-def text_features(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def text_features(posts: DataFrame, lexicon: Lexicon | LexiconTable) -> DataFrame:
     """Features computed from the text alone: lenient words plus the word-list tally."""
-    words = text.lenient_tokens(text.tokenize(F.col("text")), lexicon.sorted("stop"))
-    pos, neg = lexicon.sorted("positive"), lexicon.sorted("negative")
-    withwords = posts.withColumn("words", words)
-    positives = sentiment.count_positive(F.col("words"), pos).cast("double")
-    negatives = sentiment.count_negative(F.col("words"), pos, neg).cast("double")
-    balance = positives - negatives
+    if isinstance(lexicon, LexiconTable):
+        scored = score_by_join(posts, lexicon.entries)
+        withwords = scored.select(
+            *posts.columns, F.col("lenient_tokens").alias("words"),
+            F.col("positives").cast("double").alias("f_pos"), F.col("negatives").cast("double").alias("f_neg"),
+        )
+    else:
+        words = text.lenient_tokens(text.tokenize(F.col("text")), lexicon.sorted("stop"))
+        pos, neg = lexicon.sorted("positive"), lexicon.sorted("negative")
+        withwords = posts.withColumn("words", words)
+        withwords = withwords.select(
+            "*",
+            sentiment.count_positive(F.col("words"), pos).cast("double").alias("f_pos"),
+            sentiment.count_negative(F.col("words"), pos, neg).cast("double").alias("f_neg"),
+        )
+    balance = F.col("f_pos") - F.col("f_neg")
     return withwords.select(
         "*",
-        positives.alias("f_pos"),
-        negatives.alias("f_neg"),
         (balance > 0).cast("double").alias("f_lex_pos"),
         (balance < 0).cast("double").alias("f_lex_neg"),
     )
@@ -125,14 +135,12 @@ def lexicon_candidates(spark: SparkSession, folder: str, min_posts: int = 5,
     ``min_log_odds`` are left out.
     """
     lex = common.lexicon(spark, folder)
-    gold = gold_labelled_posts(spark, folder)
-    words = gold.select(
-        "gold_label",
-        F.explode(F.array_distinct(text.lenient_tokens(text.tokenize(F.col("text")), lex.sorted("stop")))).alias("word"),
-    )
-    known = lex.all_words
-    if known:
-        words = words.where(~F.col("word").isin(known))
+    gold = scoring.with_lenient_tokens(gold_labelled_posts(spark, folder), lex, "words")
+    words = gold.select("gold_label", F.explode(F.array_distinct("words")).alias("word"))
+    if isinstance(lex, LexiconTable):
+        words = words.join(lex.entries.select("word").distinct(), "word", "left_anti")
+    elif lex.all_words:
+        words = words.where(~F.col("word").isin(lex.all_words))
     words = words.where(text.is_alpha_word(F.col("word")))
     per_word = words.groupBy("word").agg(
         F.count(F.lit(1)).alias("posts"),

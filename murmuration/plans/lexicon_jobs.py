@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.operators.lexicon_join import polarity_table
 from murmuration.sources import tables
 from murmuration.sources.lexicon import lexicon_entries
 
@@ -17,17 +18,6 @@ def lexicon_load(spark: SparkSession, folder: str) -> DataFrame:
 LEXICON_LOAD_SQL = "SELECT DISTINCT list, word FROM lexicon_lines"
 
 
-def polarity_table(entries: DataFrame) -> DataFrame:
-    """word, is_stop, polarity (positive beats negative) from (list, word) entries."""
-    grouped = entries.groupBy("word").agg(
-        F.max(F.col("list") == "stop").alias("is_stop"),
-        F.max(F.col("list") == "positive").alias("_pos"),
-        F.max(F.col("list") == "negative").alias("_neg"),
-    )
-    polarity = F.when(F.col("_pos"), F.lit(1)).when(F.col("_neg"), F.lit(-1)).otherwise(F.lit(0))
-    return grouped.select("word", "is_stop", polarity.alias("polarity"))
-
-
 def lexicon_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word of any list, with its stop flag and scoring polarity."""
     return polarity_table(lexicon_load(spark, folder))

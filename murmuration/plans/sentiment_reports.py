@@ -18,7 +18,8 @@ from murmuration.operators.window_counts import tumbling_counts
 from murmuration.plans import common
 from murmuration.plans.oracle_sql import SCORED_CTE, window_bounds
 from murmuration.schema import NEGATIVE, NEUTRAL, POSITIVE
-from murmuration.sources.lexicon import Lexicon
+from murmuration.operators.lexicon_join import polarity_table
+from murmuration.sources.lexicon import Lexicon, LexiconTable
 
 
 def labelled_english(spark: SparkSession, folder: str, columns: list[str],
@@ -182,21 +183,31 @@ SELECT rank, word, n FROM (
 def lexicon_word_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences and posts of each positive or negative word in English posts.
 
-    Tokens are first narrowed to list words inside each row, so only sentiment
-    words are exploded; a word's first occurrence in a row marks the row once.
+    With in-plan lists, tokens are narrowed to list words inside each row
+    before the explode; with a list table, exploded tokens are joined to the
+    words with non-zero polarity. A word's first occurrence in a row marks the
+    row once, so posts need no per-row grouping.
     """
     lex = common.lexicon(spark, folder)
-    polar = lex.polar_words
     posts = scoring.with_lenient_tokens(common.english(spark, folder, columns=["text"], spread_out=True), lex)
-    hits = posts.select(F.filter("lenient_tokens", lambda w: w.isin(polar) if polar else F.lit(False)).alias("hits"))
-    occurrences = hits.select("hits", F.posexplode("hits").alias("pos", "word"))
-    first = F.array_position(F.col("hits"), F.col("word")) == F.col("pos") + 1
-    return occurrences.groupBy("word").agg(
+    if isinstance(lex, LexiconTable):
+        occurrences = posts.select("lenient_tokens", F.posexplode("lenient_tokens").alias("pos", "word"))
+        polar = polarity_table(lex.entries).where(F.col("polarity") != 0).select("word", "polarity")
+        occurrences = occurrences.join(polar, "word")
+        hits = "lenient_tokens"
+    else:
+        polar = lex.polar_words
+        narrowed = posts.select(
+            F.filter("lenient_tokens", lambda w: w.isin(polar) if polar else F.lit(False)).alias("hits")
+        )
+        occurrences = narrowed.select("hits", F.posexplode("hits").alias("pos", "word")).withColumn(
+            "polarity", polarity(F.col("word"), lex.sorted("positive"), lex.sorted("negative"))
+        )
+        hits = "hits"
+    first = F.array_position(F.col(hits), F.col("word")) == F.col("pos") + 1
+    return occurrences.groupBy("word", "polarity").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(first).alias("posts")
-    ).select(
-        "word", polarity(F.col("word"), lex.sorted("positive"), lex.sorted("negative")).alias("polarity"),
-        "n", "posts",
-    )
+    ).select("word", "polarity", "n", "posts")
 
 
 LEXICON_WORD_HITS_SQL = f"""
@@ -211,13 +222,16 @@ SELECT word, polarity, count(*) AS n, count(DISTINCT rid) AS posts FROM p WHERE
 def out_of_lexicon_words(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
     """Frequent a-z words of English posts that no word list covers."""
     lex = common.lexicon(spark, folder)
-    known = lex.all_words
     posts = scoring.with_lenient_tokens(common.english(spark, folder, columns=["text"], spread_out=True), lex)
-    unknown = F.filter(
-        "lenient_tokens",
-        lambda w: text.is_alpha_word(w) & (~w.isin(known) if known else F.lit(True)),
-    )
-    words = posts.select(F.explode(unknown).alias("word"))
+    alpha = F.filter("lenient_tokens", text.is_alpha_word)
+    if isinstance(lex, LexiconTable):
+        words = posts.select(F.explode(alpha).alias("word")).join(
+            lex.entries.select("word").distinct(), "word", "left_anti"
+        )
+    else:
+        known = lex.all_words
+        unknown = F.filter(alpha, lambda w: ~w.isin(known) if known else F.lit(True))
+        words = posts.select(F.explode(unknown).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
 

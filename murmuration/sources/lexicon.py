@@ -8,7 +8,8 @@ Scoring embeds the lists in the query plan, where membership tests become hash
 lookups inside each task: no shuffle, no per-token join. That is only sound
 for a list of bounded size, so ``Lexicon.load`` fetches at most ``max_entries``
 entries and refuses larger lists instead of pulling them through the driver.
-Larger lists go through the join-based scorer in ``operators.lexicon_join``.
+Larger lists stay a table (``LexiconTable``) and go through the join-based
+scorer in ``operators.lexicon_join``; ``load_lexicon`` picks the form.
 """
 
 from __future__ import annotations
@@ -78,3 +79,18 @@ class Lexicon:
     @property
     def polar_words(self) -> list[str]:
         return sorted(self.positive | self.negative)
+
+
+@dataclass(frozen=True)
+class LexiconTable:
+    """Word lists kept as a distributed table of (list, word) entries."""
+
+    entries: DataFrame
+
+
+def load_lexicon(lines: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> "Lexicon | LexiconTable":
+    """In-plan sets when the lists fit the bound, else the entries table."""
+    try:
+        return Lexicon.load(lines, max_entries)
+    except LexiconTooLarge:
+        return LexiconTable(lexicon_entries(lines))
