@@ -80,3 +80,12 @@ def gapped_counts(df: DataFrame, ts: str, keys, size_s: int, every_s: int,
 def distinct_per_window(counts: DataFrame, key: str, out_col: str) -> DataFrame:
     """Number of distinct keys per window from a per-(window, key) count table."""
     return counts.groupBy("window_start", "window_end").agg(F.count(F.col(key)).alias(out_col))
+
+
+def tumbling_agg(df: DataFrame, ts: str, keys, size_s: int, *aggs: Column) -> DataFrame:
+    """Aggregates per tumbling window and key, with window_start and window_end."""
+    keys = _keys(keys)
+    start = floor_to(micros(F.col(ts)), size_s * MICROS)
+    grouped = df.groupBy(start.alias("_start"), *keys).agg(*aggs)
+    names = [c for c in grouped.columns if c != "_start" and c not in keys]
+    return grouped.select(*bounds(F.col("_start"), size_s), *keys, *names)

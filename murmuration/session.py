@@ -7,13 +7,17 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: event times are compared in UTC, and adaptive
-# execution re-plans joins and shuffle sizes from runtime statistics.
+# Settings every job relies on: event times are compared in UTC; adaptive
+# execution re-plans joins and shuffle sizes from runtime statistics; streaming
+# state (open windows, recent post ids) lives in RocksDB on local disk rather
+# than on the JVM heap, so long watermarks do not exhaust executor memory.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
