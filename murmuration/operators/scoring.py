@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from murmuration.functions import sentiment, text
 from murmuration.operators.lexicon_join import score_by_join
+from murmuration.operators.rows import explode_kept
 from murmuration.sources.lexicon import Lexicon, LexiconTable
 
 Lists = Lexicon | LexiconTable
@@ -104,6 +105,4 @@ def with_hashtags(posts: DataFrame, column: str = "tags") -> DataFrame:
 
 def explode_hashtags(posts: DataFrame, *keep: str) -> DataFrame:
     """One row per hashtag occurrence, with the requested post columns."""
-    return posts.select(
-        *keep, F.explode(text.hashtags(text.tokenize(F.col("text")))).alias("tag")
-    )
+    return explode_kept(posts, text.hashtags(text.tokenize(F.col("text"))), "tag", *keep)

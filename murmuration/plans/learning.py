@@ -22,6 +22,7 @@ from murmuration.plans.annotation_jobs import gold_labelled_posts
 from murmuration.schema import LABELS, NEGATIVE, NEUTRAL, POSITIVE
 from murmuration.operators import scoring
 from murmuration.operators.lexicon_join import score_by_join
+from murmuration.operators.rows import explode_kept
 from murmuration.sources.lexicon import Lexicon, LexiconTable
 
 # Class indices of the classifier, in this fixed order.
@@ -136,7 +137,7 @@ def lexicon_candidates(spark: SparkSession, folder: str, min_posts: int = 5,
     """
     lex = common.lexicon(spark, folder)
     gold = scoring.with_lenient_tokens(gold_labelled_posts(spark, folder), lex, "words")
-    words = gold.select("gold_label", F.explode(F.array_distinct("words")).alias("word"))
+    words = explode_kept(gold, F.array_distinct("words"), "word", "gold_label")
     if isinstance(lex, LexiconTable):
         words = words.join(lex.entries.select("word").distinct(), "word", "left_anti")
     elif lex.all_words:

@@ -19,6 +19,7 @@ from murmuration.plans import common
 from murmuration.plans.oracle_sql import SCORED_CTE, window_bounds
 from murmuration.schema import NEGATIVE, NEUTRAL, POSITIVE
 from murmuration.operators.lexicon_join import polarity_table
+from murmuration.operators.rows import explode_kept, posexplode_kept
 from murmuration.sources.lexicon import Lexicon, LexiconTable
 
 
@@ -129,7 +130,7 @@ FROM scored WHERE lang = 'en' GROUP BY 1
 def tag_sentiment(spark: SparkSession, folder: str, min_posts: int = 3) -> DataFrame:
     """Per hashtag: English posts carrying it (once per post) by lenient label."""
     posts = scoring.with_hashtags(labelled_english(spark, folder, ["text"]))
-    per_tag = posts.select(F.explode(F.array_distinct("tags")).alias("tag"), "label")
+    per_tag = explode_kept(posts, F.array_distinct("tags"), "tag", "label")
     return (
         per_tag.groupBy("tag").agg(*_label_breakdown())
         .where(F.col("posts") >= min_posts)
@@ -160,7 +161,7 @@ SCORE_HISTOGRAM_SQL = f"WITH {SCORED_CTE} SELECT score, count(*) AS posts FROM s
 def english_words(spark: SparkSession, folder: str, lexicon: Lexicon) -> DataFrame:
     """One row per lenient token occurrence in English posts."""
     posts = scoring.with_lenient_tokens(common.english(spark, folder, columns=["text"], spread_out=True), lexicon)
-    return posts.select(F.explode("lenient_tokens").alias("word"))
+    return explode_kept(posts, F.col("lenient_tokens"), "word")
 
 
 def word_frequency(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -191,7 +192,7 @@ def lexicon_word_hits(spark: SparkSession, folder: str) -> DataFrame:
     lex = common.lexicon(spark, folder)
     posts = scoring.with_lenient_tokens(common.english(spark, folder, columns=["text"], spread_out=True), lex)
     if isinstance(lex, LexiconTable):
-        occurrences = posts.select("lenient_tokens", F.posexplode("lenient_tokens").alias("pos", "word"))
+        occurrences = posexplode_kept(posts, F.col("lenient_tokens"), "pos", "word", "lenient_tokens")
         polar = polarity_table(lex.entries).where(F.col("polarity") != 0).select("word", "polarity")
         occurrences = occurrences.join(polar, "word")
         hits = "lenient_tokens"
@@ -200,7 +201,7 @@ def lexicon_word_hits(spark: SparkSession, folder: str) -> DataFrame:
         narrowed = posts.select(
             F.filter("lenient_tokens", lambda w: w.isin(polar) if polar else F.lit(False)).alias("hits")
         )
-        occurrences = narrowed.select("hits", F.posexplode("hits").alias("pos", "word")).withColumn(
+        occurrences = posexplode_kept(narrowed, F.col("hits"), "pos", "word", "hits").withColumn(
             "polarity", polarity(F.col("word"), lex.sorted("positive"), lex.sorted("negative"))
         )
         hits = "hits"
@@ -225,13 +226,13 @@ def out_of_lexicon_words(spark: SparkSession, folder: str, min_count: int = 5) -
     posts = scoring.with_lenient_tokens(common.english(spark, folder, columns=["text"], spread_out=True), lex)
     alpha = F.filter("lenient_tokens", text.is_alpha_word)
     if isinstance(lex, LexiconTable):
-        words = posts.select(F.explode(alpha).alias("word")).join(
+        words = explode_kept(posts, alpha, "word").join(
             lex.entries.select("word").distinct(), "word", "left_anti"
         )
     else:
         known = lex.all_words
         unknown = F.filter(alpha, lambda w: ~w.isin(known) if known else F.lit(True))
-        words = posts.select(F.explode(unknown).alias("word"))
+        words = explode_kept(posts, unknown, "word")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
 
@@ -251,9 +252,7 @@ def term_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     if terms:
         posts = posts.where(keywords.mentions_any(F.col("text"), terms))
     posts = scoring.with_lenient_label(posts, common.lexicon(spark, folder))
-    per_term = posts.select(
-        "created_at", "label", F.explode(keywords.matched_terms(F.col("text"), terms)).alias("term")
-    )
+    per_term = explode_kept(posts, keywords.matched_terms(F.col("text"), terms), "term", "created_at", "label")
     counted = tumbling_counts(per_term, "created_at", ["term", "label"], 30)
     return counted.select("window_start", "window_end", "term", "label", "n")
 

@@ -50,12 +50,10 @@ def parse_time(s: Column) -> Column:
 
 
 def _once(*columns: Column) -> Column:
-    """Evaluate ``columns`` once per row as new columns.
+    """Evaluate ``columns`` once per row as new columns (see ``rows.computed_once``).
 
-    Spark pushes filters below projections by substituting the projected
-    expressions, which would parse each payload again for every condition.
-    Columns produced by a generator cannot be substituted, so ``inline`` of a
-    one-element array keeps each value computed exactly once.
+    Without it the filters on ``reason`` would parse each payload again for
+    every condition.
     """
     return F.inline(F.array(F.struct(*columns)))
 

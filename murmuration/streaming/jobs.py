@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from murmuration.functions import render
 from murmuration.operators import posts as P
 from murmuration.operators import scoring
+from murmuration.operators.rows import computed_once
 from murmuration.sources.lexicon import Lexicon
 from murmuration.streaming import sinks
 
@@ -227,7 +228,7 @@ def start_top_tags(posts: DataFrame, out: str, checkpoint: str, trigger: dict =
 
 def scored_lines(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Non-neutral strict scores as readable lines: post_id, created_at, score, line."""
-    scored = scoring.with_strict(posts, lexicon)
+    scored = computed_once(scoring.with_strict(posts, lexicon))
     kept = scored.where((F.size("strict_tokens") > 0) & (F.col("score") != 0))
     return kept.select(
         "post_id", "created_at", "score",
