@@ -60,22 +60,60 @@ def _not_in(word: Column, words: Iterable[str]) -> Column:
     return F.lit(True) if not words else ~word.isin(words)
 
 
+def tokens_lowercase(tokens: Column | str) -> Column:
+    """Lower-case every token (Unicode default lower-casing)."""
+    return F.transform(_col(tokens), lambda w: F.lower(w))
+
+
+def tokens_alphabetic(tokens: Column | str) -> Column:
+    """Keep tokens made wholly of one or more letters a-z."""
+    return F.filter(_col(tokens), lambda w: w.rlike(ALPHA))
+
+
+def strip_punctuation(token: Column) -> Column:
+    """Delete every '.', ',', '!', '?', '"' and line feed in the token."""
+    return F.regexp_replace(token, PUNCTUATION, "")
+
+
+def strip_edges(token: Column) -> Column:
+    """Delete the first and the last character when not an ASCII word character."""
+    return F.regexp_replace(token, EDGE, "")
+
+
+def tokens_strip_punctuation(tokens: Column | str) -> Column:
+    return F.transform(_col(tokens), strip_punctuation)
+
+
+def tokens_strip_edges(tokens: Column | str) -> Column:
+    return F.transform(_col(tokens), strip_edges)
+
+
+def tokens_drop_empty(tokens: Column | str) -> Column:
+    return F.filter(_col(tokens), lambda w: w != "")
+
+
+def remove_stopwords(tokens: Column | str, stop: Iterable[str]) -> Column:
+    """Drop tokens equal to a stop-list entry; order and repeats kept."""
+    stop = list(stop)
+    return F.filter(_col(tokens), lambda w: _not_in(w, stop))
+
+
 def strict_tokens(tokens: Column | str, stop: Iterable[str]) -> Column:
-    """Lower-case, keep tokens made wholly of a-z, drop stop words."""
+    """Lower-case, keep tokens made wholly of a-z, drop stop words (one pass)."""
     stop = list(stop)
     return F.filter(
-        F.transform(_col(tokens), lambda w: F.lower(w)),
+        tokens_lowercase(tokens),
         lambda w: w.rlike(ALPHA) & _not_in(w, stop),
     )
 
 
 def lenient_word(token: Column) -> Column:
     """Repair one token: lower-case, delete punctuation, strip one edge char each side."""
-    return F.regexp_replace(F.regexp_replace(F.lower(token), PUNCTUATION, ""), EDGE, "")
+    return strip_edges(strip_punctuation(F.lower(token)))
 
 
 def lenient_tokens(tokens: Column | str, stop: Iterable[str]) -> Column:
-    """Repair every token, then drop empty tokens and stop words."""
+    """Repair every token, then drop empty tokens and stop words (one pass)."""
     stop = list(stop)
     return F.filter(
         F.transform(_col(tokens), lenient_word),

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.functions.windows import MICROS, bounds, floor_to, micros
@@ -54,7 +54,9 @@ def sliding_heavy_hitters(df: DataFrame, ts: str, key: str, size_s: int, slide_s
     ``epsilon`` of the window total below the exact count.
     """
     panes = pane_counts(df, ts, key, slide_s, "n")
-    with_total = panes.withColumn("pane_total", F.sum("n").over(Window.partitionBy("pane_us")))
+    # One row per pane; adaptive execution broadcasts it back to the pane counts.
+    pane_totals = panes.groupBy("pane_us").agg(F.sum("n").alias("pane_total"))
+    with_total = panes.join(pane_totals, "pane_us")
     kept = with_total.where(F.col("n") * 1000 >= F.col("pane_total") * epsilon_per_mille)
 
     starts = panes_to_windows(panes, size_s, slide_s)
@@ -63,8 +65,7 @@ def sliding_heavy_hitters(df: DataFrame, ts: str, key: str, size_s: int, slide_s
         .groupBy("_start", key).agg(F.sum("n").alias("n_est"))
     )
     totals = (
-        with_total.select("pane_us", "pane_total").dropDuplicates(["pane_us"])
-        .select(F.explode(starts).alias("_start"), "pane_total")
+        pane_totals.select(F.explode(starts).alias("_start"), "pane_total")
         .groupBy("_start").agg(F.sum("pane_total").alias("window_total"))
     )
     reported = counts.join(totals, "_start").where(

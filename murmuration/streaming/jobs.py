@@ -36,14 +36,34 @@ ARCHIVE_TRIGGER = {"processingTime": "5 seconds"}
 LATE_POSTS_DELAY = "30 minutes"
 
 
+# State partitions for label counts. Their keys are (window, label): a few
+# open windows times three labels, whatever the input volume, and rows are
+# pre-aggregated before the shuffle. More partitions would only add per-batch
+# state-store commits.
+LABEL_STATE_PARTITIONS = 4
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, batch_fn=None,
-           mode: str = "append") -> StreamingQuery:
+           mode: str = "append", state_partitions: int | None = None) -> StreamingQuery:
+    """Start one query; ``state_partitions`` fixes its shuffle and state partitions.
+
+    A streaming query keeps the partition count of its first start in the
+    checkpoint, so the setting only applies to a new checkpoint.
+    """
     writer = df.writeStream.queryName(name).outputMode(mode).option(
         "checkpointLocation", f"{checkpoint}/{name}"
     ).trigger(**trigger)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -105,9 +125,9 @@ def start_sentiment_monitor(posts: DataFrame, lexicon: Lexicon, terms: list[str]
     return [
         _start(labelled, "labelled", checkpoint, trigger, sinks.each_batch(write_labelled)),
         _start(windowed_label_counts(labelled, 10, delay), "counts_10s", checkpoint, trigger,
-               sinks.each_batch(_count_writer(f"{out}/counts_10s"))),
+               sinks.each_batch(_count_writer(f"{out}/counts_10s")), state_partitions=LABEL_STATE_PARTITIONS),
         _start(windowed_label_counts(labelled, 30, delay), "counts_30s", checkpoint, trigger,
-               sinks.each_batch(_count_writer(f"{out}/counts_30s"))),
+               sinks.each_batch(_count_writer(f"{out}/counts_30s")), state_partitions=LABEL_STATE_PARTITIONS),
     ]
 
 
