@@ -9,6 +9,7 @@ def _t(h):
     return dt.datetime(2025, 6, 22, h, tzinfo=dt.timezone.utc)
 
 
+# Made-up annotations for the test.
 ROWS = [
     # post 1: two raters agree, one disagrees -> Positive, 2/3
     (1, "r1", "Positive", _t(1)), (1, "r2", "Positive", _t(1)), (1, "r3", "Negative", _t(1)),
