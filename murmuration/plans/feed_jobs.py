@@ -46,7 +46,7 @@ SELECT file_name, line_no, payload, reason FROM f WHERE reason IS NOT NULL
 
 INGEST_FEED_LINES_SQL = "WITH " + _FEED_REASON_CTE + r"""
 SELECT (payload->>'$.id')::BIGINT AS post_id,
-       strptime(left(payload->>'$.created_at', 19), '%Y-%m-%dT%H:%M:%S')::TIMESTAMPTZ
+       strptime(left(payload->>'$.created_at', 19) || '+00', '%Y-%m-%dT%H:%M:%S%z')
          + to_microseconds(coalesce(rpad(regexp_extract(payload->>'$.created_at', '\.(\d+)Z', 1)[1:6], 6, '0'), '0')::BIGINT)
          AS created_at,
        payload->>'$.text' AS text,
