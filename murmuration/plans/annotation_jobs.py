@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from murmuration.operators import annotations as A
 from murmuration.operators import scoring
 from murmuration.plans import common
-from murmuration.plans.oracle_sql import SCORED_CTE
+from murmuration.plans.sql_rules import SCORED_CTE
 from murmuration.sources import tables
 
 

@@ -16,7 +16,7 @@ from murmuration.functions.sentiment import polarity
 from murmuration.operators import ranking, scoring
 from murmuration.operators.window_counts import tumbling_counts
 from murmuration.plans import common
-from murmuration.plans.oracle_sql import SCORED_CTE, window_bounds
+from murmuration.plans.sql_rules import SCORED_CTE, window_bounds
 from murmuration.schema import NEGATIVE, NEUTRAL, POSITIVE
 from murmuration.operators.lexicon_join import polarity_table
 from murmuration.operators.rows import explode_kept, posexplode_kept

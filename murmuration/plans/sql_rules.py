@@ -1,4 +1,4 @@
-"""Shared DuckDB fragments for the reference SQL that tests compare jobs with.
+"""Shared DuckDB fragments: the text rules restated in SQL, for the reference SQL beside each job.
 
 The fragments restate the tokenising and normalising rules in plain SQL over
 views named after the tables (statuses, lexicon_lines, tracked_terms, ...).

@@ -18,7 +18,7 @@ from murmuration.operators import ranking, scoring
 from murmuration.operators.posts import project_text as _project_text
 from murmuration.operators.rows import computed_once, posexplode_kept
 from murmuration.plans import common, sentiment_reports, trends
-from murmuration.plans.oracle_sql import LISTS_CTE, SCORED_CTE, TOKENS_EXPR, window_bounds
+from murmuration.plans.sql_rules import LISTS_CTE, SCORED_CTE, TOKENS_EXPR, window_bounds
 from murmuration.schema import STATUS_COLUMNS
 from murmuration.session import job_folder
 from murmuration.streaming import jobs as stream_jobs

@@ -17,7 +17,7 @@ from murmuration.operators.window_counts import (
     sliding_counts,
 )
 from murmuration.plans import common
-from murmuration.plans.oracle_sql import TOKENS_EXPR
+from murmuration.plans.sql_rules import TOKENS_EXPR
 
 SLIDE_S = 2
 
