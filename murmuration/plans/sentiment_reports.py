@@ -265,3 +265,22 @@ m AS (SELECT s.created_at, s.label, t.term FROM scored s JOIN terms t
       WHERE s.lang = 'en')
 SELECT {window_bounds('created_at', 30)}, term, label, count(*) AS n FROM m GROUP BY ALL
 """
+
+
+def tag_sentiment_10min(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient labels of English posts per hashtag in tumbling 10-minute windows.
+
+    A post carrying a tag twice counts once for it; tags compare exactly.
+    """
+    posts = scoring.with_hashtags(labelled_english(spark, folder, ["created_at", "text"]))
+    per_tag = explode_kept(posts, F.array_distinct("tags"), "tag", "created_at", "label")
+    counted = tumbling_counts(per_tag, "created_at", ["tag", "label"], 600)
+    return counted.select("window_start", "window_end", "tag", "label", "n")
+
+
+TAG_SENTIMENT_10MIN_SQL = f"""
+WITH {SCORED_CTE},
+t AS (SELECT created_at, unnest(list_distinct(list_filter(tokens, lambda w: starts_with(w, '#')))) AS tag, label
+      FROM scored WHERE lang = 'en')
+SELECT {window_bounds('created_at', 600)}, tag, label, count(*) AS n FROM t GROUP BY ALL
+"""
