@@ -116,3 +116,15 @@ def test_top_k_global_order(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "word string, n long")
     got = ranking.top_k(df, [F.col("n").desc(), F.col("word").asc()], 3).collect()
     assert [(r.rank, r.word) for r in got] == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_thirty_second_law_on_tables(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    ten = sentiment_reports.label_counts_10s(spark, folder)
+    thirty = sentiment_reports.label_counts_30s(spark, folder)
+    summed = ten.groupBy(F.window("window_start", "30 seconds").start.alias("window_start"), "label").agg(
+        F.sum("n").alias("n")
+    )
+    assert sorted((r.window_start, r.label, r.n) for r in thirty.collect()) == sorted(
+        (r.window_start, r.label, r.n) for r in summed.collect()
+    )
