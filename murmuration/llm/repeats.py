@@ -14,7 +14,7 @@ sent on, so a passage with very many copies reaches a matcher once per task, not
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -131,18 +131,21 @@ def _keys(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
     return tuple(chunk.rows.column(name).to_numpy() for name in KEY)
 
 
-def shared_anchors(source: DataFrame, matcher: Matcher, buckets: int) -> DataFrame:
-    """Per document key: the anchors of its segments that also stand elsewhere."""
+def shared_values(source: DataFrame, values: Callable[[texts.Chunk], tuple], buckets: int) -> DataFrame:
+    """Per owner (``key_id``, ``key_text``): those of its values that occur elsewhere too.
+
+    ``values`` gives a chunk's values and the two parts of their owners. Equal values of one
+    task are settled there, and one of them is sent on to meet those of other tasks.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts.chunks(batches):
-            found = segments(matcher.units(chunk), matcher.window, matcher.seed)
-            ids, hashes = (k[found.row] for k in _keys(chunk))
-            first, size = _first_of_equal(found.anchor, found.start)
+            found, ids, hashes = values(chunk)
+            first, size = _first_of_equal(found, ids)
             sent = first == np.arange(len(first))
-            # Settled entries need no particular task, so they are spread by document.
-            place = np.where(sent, found.anchor, texts.mix(found.anchor + hashes.view(np.uint64)))
-            yield _packed(place % np.uint64(buckets), anchors=found.anchor.view(np.int64), ids=ids, hashes=hashes,
+            # Settled entries need no particular task, so they are spread by owner.
+            place = np.where(sent, found, texts.mix(found + hashes.view(np.uint64)))
+            yield _packed(place % np.uint64(buckets), anchors=found.view(np.int64), ids=ids, hashes=hashes,
                           settled=size > 1, sent=sent)
 
     def pick(table: pa.Table) -> pa.Table:
@@ -158,6 +161,16 @@ def shared_anchors(source: DataFrame, matcher: Matcher, buckets: int) -> DataFra
     return found.groupBy(*KEY).agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
 
 
+def shared_anchors(source: DataFrame, matcher: Matcher, buckets: int) -> DataFrame:
+    """Per document key: the anchors of its segments that also stand elsewhere."""
+
+    def anchors(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = segments(matcher.units(chunk), matcher.window, matcher.seed)
+        return found.anchor, *(k[found.row] for k in _keys(chunk))
+
+    return shared_values(source, anchors, buckets)
+
+
 def repeated_spans(documents: DataFrame, matcher: Matcher) -> DataFrame:
     """Per document key: ``starts`` and ``lengths`` (in units) that repeated windows cover.
 
