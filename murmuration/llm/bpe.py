@@ -14,6 +14,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
 from murmuration.llm import texts
 from murmuration.llm.token_counts import SPLIT_PATTERN, read_ranks
@@ -129,7 +130,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
     Columns named ``ids`` are replaced. Repeated rows are encoded alike.
     """
     kept = [c for c in documents.columns if c.lower() != "ids"]
-    schema = documents.select(*kept).schema.add("ids", "array<int>")
+    schema = documents.select(*kept).schema.add("ids", ArrayType(IntegerType()))
 
     def row(chunk: texts.Chunk, _: Codec, encoded: list) -> pa.RecordBatch:
         return texts.with_columns(chunk.rows.select(kept), ids=pa.array(encoded, pa.list_(pa.int32())))
