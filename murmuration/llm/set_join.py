@@ -2,13 +2,13 @@
 
 Documents with the same shingles are one set. Shingles are ordered by how often the corpus
 holds them, and an index lists, per shingle, the sets that have it among their first few:
-two similar sets always meet in such a list. Each entry carries its place in its set, which
-bounds the overlap, so list parts that can't match are skipped.
+two similar sets always meet in such a list. Entries carry the size of their set, and parts
+of a list whose sizes can't match are skipped.
 
-Answers are reused instead of comparing all members of a list. Each round compares a list's
-sets with one leader. Sets similar to it join its group and take over its answers; they are
-not compared with each other any more. Pairs of different groups that are left in the end
-are all compared, so no link between groups is missed.
+Where lists are long, answers are reused instead of comparing all their members. Each round
+compares a list's sets with one leader. Sets similar to it join its group and take over its
+answers; they are not compared with each other any more. Pairs of different groups that are
+left in the end are all compared, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ from murmuration.llm.storage import stored
 # change the order of shingles but no result.
 COUNTERS, COUNTER_PARTS = 1 << 20, 64
 
-# All remaining pairs are compared once there are at most this many per set, or when
-# leaders have stopped to bring groups together.
-PAIRS_PER_SET = 20
+# All remaining pairs are compared once lists hold at most this many per entry, or when a
+# round with leaders has left more than half of them.
+PAIRS_PER_ENTRY = 10
 
 
 def shingle_sets(chunk: texts.Chunk, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,10 +191,10 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
     owners = stored(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("k")).select(
         "set_id", "k.*"), "set-owners")
     lists = stored(_index_lists(source, words, percent), "index-lists")
-    n_sets = lists.select("set_id").distinct().count()
+    n_entries = lists.count()
     links = checked = groups = None
-    turn, merged = 0, True
-    while n_sets:
+    turn, before = 0, float("inf")
+    while n_entries:
         grouped = stored(_with_groups(lists, groups), "grouped-lists")
         mixed = grouped.groupBy("token").agg(
             F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "size", "root")).alias("leader"),
@@ -202,7 +202,8 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
         sizes = grouped.groupBy("token", "root").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("token").agg(
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
         left = sizes.agg(F.sum("pairs")).first()[0] or 0
-        last = left <= PAIRS_PER_SET * n_sets or not merged
+        last = left <= PAIRS_PER_ENTRY * n_entries or left > before / 2
+        before = left
         if last:
             other = grouped.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "root")])
             pairs = grouped.join(mixed.select("token"), "token").join(other, "token").where(
@@ -217,10 +218,9 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         found = stored(_compare(pairs, source, owners, words, percent), "found-links")
-        merged = not found.isEmpty()
         checked = pairs if checked is None else checked.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        if merged:
+        if not found.isEmpty():
             groups = stored(connected(links), "groups")
         if last:
             break
