@@ -29,9 +29,9 @@ from murmuration.llm.storage import stored
 # change the order of shingles but no result.
 COUNTERS, COUNTER_PARTS = 1 << 20, 64
 
-# All remaining pairs are compared once lists hold at most this many per entry, or when a
-# round with leaders has left more than half of them.
-PAIRS_PER_ENTRY = 10
+# After the first round with leaders, all remaining pairs are compared once lists hold at most
+# this many per entry, or when a round has left more than half of them.
+PAIRS_PER_ENTRY = 2
 
 
 def shingle_sets(chunk: texts.Chunk, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +202,7 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
         sizes = grouped.groupBy("token", "root").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("token").agg(
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
         left = sizes.agg(F.sum("pairs")).first()[0] or 0
-        last = left <= PAIRS_PER_ENTRY * n_entries or left > before / 2
+        last = turn > 0 and (left <= PAIRS_PER_ENTRY * n_entries or left > before / 2)
         before = left
         if last:
             other = grouped.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "root")])
