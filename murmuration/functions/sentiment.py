@@ -13,19 +13,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from murmuration.functions.membership import in_words
 from murmuration.schema import NEGATIVE, NEUTRAL, POSITIVE
 
 
-def _in(word: Column, words: Iterable[str]) -> Column:
-    words = list(words)
-    return F.lit(False) if not words else word.isin(words)
-
-
 def polarity(word: Column, positive: Iterable[str], negative: Iterable[str]) -> Column:
     """1 for a positive-list word, else -1 for a negative-list word, else 0."""
     return (
-        F.when(_in(word, positive), F.lit(1))
-        .when(_in(word, negative), F.lit(-1))
+        F.when(in_words(word, positive), F.lit(1))
+        .when(in_words(word, negative), F.lit(-1))
         .otherwise(F.lit(0))
     )
 
@@ -40,14 +36,14 @@ def score(tokens: Column, positive: Iterable[str], negative: Iterable[str]) -> C
 
 def count_positive(tokens: Column, positive: Iterable[str]) -> Column:
     positive = list(positive)
-    return F.size(F.filter(tokens, lambda w: _in(w, positive))).cast("int")
+    return F.size(F.filter(tokens, lambda w: in_words(w, positive))).cast("int")
 
 
 def count_negative(tokens: Column, positive: Iterable[str], negative: Iterable[str]) -> Column:
     """Tokens on the negative list but not on the positive list."""
     positive, negative = list(positive), list(negative)
     return F.size(
-        F.filter(tokens, lambda w: _in(w, negative) & ~_in(w, positive))
+        F.filter(tokens, lambda w: in_words(w, negative) & ~in_words(w, positive))
     ).cast("int")
 
 

@@ -18,6 +18,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from murmuration.functions.membership import in_words
+
 # Characters the lenient normaliser deletes anywhere in a token:
 # full stop, comma, exclamation mark, question mark, double quote, line feed.
 PUNCTUATION = r'[.,!?"\n]'
@@ -55,11 +57,6 @@ def tokenize(text: Column | str) -> Column:
     )
 
 
-def _not_in(word: Column, words: Iterable[str]) -> Column:
-    words = list(words)
-    return F.lit(True) if not words else ~word.isin(words)
-
-
 def tokens_lowercase(tokens: Column | str) -> Column:
     """Lower-case every token (Unicode default lower-casing)."""
     return F.transform(_col(tokens), lambda w: F.lower(w))
@@ -95,7 +92,7 @@ def tokens_drop_empty(tokens: Column | str) -> Column:
 def remove_stopwords(tokens: Column | str, stop: Iterable[str]) -> Column:
     """Drop tokens equal to a stop-list entry; order and repeats kept."""
     stop = list(stop)
-    return F.filter(_col(tokens), lambda w: _not_in(w, stop))
+    return F.filter(_col(tokens), lambda w: ~in_words(w, stop))
 
 
 def strict_tokens(tokens: Column | str, stop: Iterable[str]) -> Column:
@@ -103,7 +100,7 @@ def strict_tokens(tokens: Column | str, stop: Iterable[str]) -> Column:
     stop = list(stop)
     return F.filter(
         tokens_lowercase(tokens),
-        lambda w: w.rlike(ALPHA) & _not_in(w, stop),
+        lambda w: w.rlike(ALPHA) & ~in_words(w, stop),
     )
 
 
@@ -117,7 +114,7 @@ def lenient_tokens(tokens: Column | str, stop: Iterable[str]) -> Column:
     stop = list(stop)
     return F.filter(
         F.transform(_col(tokens), lenient_word),
-        lambda w: (w != "") & _not_in(w, stop),
+        lambda w: (w != "") & ~in_words(w, stop),
     )
 
 

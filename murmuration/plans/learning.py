@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.functions.membership import in_words
 from murmuration.functions import sentiment, text
 from murmuration.operators.parallel import spread
 from murmuration.operators.posts import dedupe_posts
@@ -141,7 +142,7 @@ def lexicon_candidates(spark: SparkSession, folder: str, min_posts: int = 5,
     if isinstance(lex, LexiconTable):
         words = words.join(lex.entries.select("word").distinct(), "word", "left_anti")
     elif lex.all_words:
-        words = words.where(~F.col("word").isin(lex.all_words))
+        words = words.where(~in_words(F.col("word"), lex.all_words))
     words = words.where(text.is_alpha_word(F.col("word")))
     per_word = words.groupBy("word").agg(
         F.count(F.lit(1)).alias("posts"),

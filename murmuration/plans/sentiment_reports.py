@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.functions import keywords, text
+from murmuration.functions.membership import in_words
 from murmuration.functions.sentiment import polarity
 from murmuration.operators import ranking, scoring
 from murmuration.operators.window_counts import tumbling_counts
@@ -199,7 +200,7 @@ def lexicon_word_hits(spark: SparkSession, folder: str) -> DataFrame:
     else:
         polar = lex.polar_words
         narrowed = posts.select(
-            F.filter("lenient_tokens", lambda w: w.isin(polar) if polar else F.lit(False)).alias("hits")
+            F.filter("lenient_tokens", lambda w: in_words(w, polar)).alias("hits")
         )
         occurrences = posexplode_kept(narrowed, F.col("hits"), "pos", "word", "hits").withColumn(
             "polarity", polarity(F.col("word"), lex.sorted("positive"), lex.sorted("negative"))
@@ -231,7 +232,7 @@ def out_of_lexicon_words(spark: SparkSession, folder: str, min_count: int = 5) -
         )
     else:
         known = lex.all_words
-        unknown = F.filter(alpha, lambda w: ~w.isin(known) if known else F.lit(True))
+        unknown = F.filter(alpha, lambda w: ~in_words(w, known))
         words = explode_kept(posts, unknown, "word")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 

@@ -73,9 +73,11 @@ def classify(lines: DataFrame) -> DataFrame:
     whole_object = F.coalesce(
         v.isNotNull()
         & F.schema_of_variant(v).startswith("OBJECT")
-        # try_parse_json tolerates text after the first value; wrapping the
-        # payload in an array makes such trailing text a parse error (null).
-        & (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1),
+        # try_parse_json tolerates text after the first value. Inside an array and
+        # inside an object, such text is a parse error (null) or a second entry;
+        # text that closes one of them early can't close the other.
+        & (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
+        & (F.size(F.json_object_keys(F.concat(F.lit('{"p":'), payload, F.lit("}")))) == 1),
         F.lit(False),
     )
     created_text = F.try_variant_get(v, "$.created_at", "string")
