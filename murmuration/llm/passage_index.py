@@ -123,7 +123,8 @@ def drop_known_passages(documents: DataFrame, window: int = 13) -> DataFrame:
     ones by single spaces. Rows with equal ids don't count as earlier than one another; a
     missing id is earlier than all others. Null text has no words.
     """
-    spans = repeated_spans(documents, EarlierPassages(window))
+    source = keyed(documents, F.col("doc_id").cast("long").alias("doc_id"), "text")
+    spans = repeated_spans(source, EarlierPassages(window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts.chunks(batches):
@@ -140,7 +141,6 @@ def drop_known_passages(documents: DataFrame, window: int = 13) -> DataFrame:
                  pa.array(texts.by_row(removed, words.first)), pa.array(kept)],
                 names=["doc_id", "n_words", "n_removed", "kept"])
 
-    source = keyed(documents, F.col("doc_id").cast("long").alias("doc_id"), "text")
     return source.join(spans, KEY, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

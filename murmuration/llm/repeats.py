@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.llm import texts
-from murmuration.llm.keys import KEY, keyed
+from murmuration.llm.keys import KEY
 
 
 class Units(NamedTuple):
@@ -168,16 +168,17 @@ def shared_anchors(source: DataFrame, matcher: Matcher, buckets: int) -> DataFra
         found = segments(matcher.units(chunk), matcher.window, matcher.seed)
         return found.anchor, *(k[found.row] for k in _keys(chunk))
 
-    return shared_values(source, anchors, buckets)
+    return shared_values(source.select(*KEY, "text"), anchors, buckets)
 
 
-def repeated_spans(documents: DataFrame, matcher: Matcher) -> DataFrame:
+def repeated_spans(source: DataFrame, matcher: Matcher) -> DataFrame:
     """Per document key: ``starts`` and ``lengths`` (in units) that repeated windows cover.
 
-    Documents without repeats have no row. Empty and null texts have no windows.
+    ``source`` is keyed and has ``text``. Joining the result to the same frame by key uses the
+    shuffled texts a second time. Documents without repeats have no row. Empty and null texts
+    have no windows.
     """
-    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    source = keyed(documents, "text")
+    buckets = 4 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     window, columns = matcher.window, "starts array<int>, lengths array<int>"
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

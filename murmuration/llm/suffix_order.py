@@ -39,6 +39,33 @@ def _suffix_ranks(ranks: np.ndarray, width: int, reach: int) -> np.ndarray:
     return ranks
 
 
+def _refined(keys: np.ndarray, left: np.ndarray, width: int, reach: int) -> np.ndarray:
+    """Suffix ranks from keys of the first ``width`` symbols, given the symbols left at each place.
+
+    A rank is the number of smaller suffixes. Each round doubles the width and sorts only
+    the places that still share a rank and have more to compare.
+    """
+    order = np.argsort(keys)
+    begins = np.append(True, np.diff(keys[order]) != 0)
+    start = np.flatnonzero(begins)
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = start[np.cumsum(begins) - 1]
+    open_yet = order[~(begins & np.append(begins[1:], True))]
+    while width < reach and len(open_yet):
+        open_yet = open_yet[left[open_yet] > width]
+        rank, second = ranks[open_yet], ranks[open_yet + width]
+        order = np.lexsort((second, rank))
+        open_yet, rank, second = open_yet[order], rank[order], second[order]
+        old = np.append(True, np.diff(rank) != 0)[:len(rank)]
+        new = old | np.append(True, np.diff(second) != 0)[:len(rank)]
+        place = np.arange(len(rank))
+        group = np.maximum.accumulate(np.where(old, place, 0))
+        ranks[open_yet] = rank + np.maximum.accumulate(np.where(new, place, 0)) - group
+        open_yet = open_yet[~(new & np.append(new[1:], True)[:len(new)])]
+        width *= 2
+    return ranks
+
+
 def corpus_order(data: np.ndarray, reach: int) -> np.ndarray:
     """Ranks of all places of a byte text by what follows there, exact for ``reach`` bytes."""
     hasher = texts.SpanHasher(data)
@@ -62,11 +89,7 @@ def corpus_order(data: np.ndarray, reach: int) -> np.ndarray:
         packed = packed * 257 + np.where(open_yet, following, 0)
         open_yet &= following > 0
     left = np.repeat(edges[1:], size) - np.arange(edges[-1])
-    ranks, width = _dense(packed), 7
-    while width < min(reach, int(size.max())):
-        second = np.zeros_like(ranks)
-        second[:max(0, len(ranks) - width)] = ranks[width:] + 1
-        ranks, width = _dense(ranks * (len(ranks) + 2) + np.where(left > width, second, 0)), 2 * width
+    ranks = _refined(packed, left, 7, min(reach, int(size.max())))
 
     # The parse: phrase after phrase, ranked by the dictionary and then by what follows.
     parse = _suffix_ranks(_dense(ranks[edges[:-1]])[phrase], 1, reach)
@@ -110,9 +133,11 @@ def drop_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
     the first included. ``n_bytes``, ``n_removed`` and ``n_spans`` (runs removed) count bytes
     of UTF-8. Cuts may fall inside a character, so ``kept`` is binary. Null text is empty.
     """
-    spans = repeated_spans(documents, RepeatedBytes(window))
     added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}
-    row = F.struct(*[c for c in documents.columns if c.lower() not in added]).alias("document")
+    columns = [c for c in documents.columns if c.lower() not in added]
+    others = F.struct(*[c for c in columns if c != "text"]).alias("document")
+    source = keyed(documents, others, "text")
+    spans = repeated_spans(source, RepeatedBytes(window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts.chunks(batches):
@@ -123,15 +148,15 @@ def drop_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
             kept = pa.Array.from_buffers(pa.large_binary(), len(sizes), [
                 None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(chunk.data[~removed]))]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [chunk.rows.column("document"), pa.array(np.diff(chunk.offsets)),
+                [chunk.rows.column("document"), chunk.rows.column("text"), pa.array(np.diff(chunk.offsets)),
                  pa.array(np.diff(chunk.offsets) - sizes), pa.array(runs.counts.astype(np.int64)), kept],
-                names=["document", *added])
+                names=["document", "text", *added])
 
-    source = keyed(documents, row, "text").join(spans, KEY, "left").select("document", "text", "starts", "lengths")
-    schema = source.select("document").schema
+    schema = source.select("document", "text").schema
     for name, kind in added.items():
         schema = schema.add(name, kind)
-    return source.mapInArrow(cut, schema).select("document.*", *added)
+    cut_texts = source.join(spans, KEY, "left").mapInArrow(cut, schema)
+    return cut_texts.select("document.*", "text", *added).select(*columns, *added)
 
 
 def repeated_bytes_report(documents: DataFrame) -> DataFrame:
