@@ -2,8 +2,8 @@
 
 Documents with the same shingles are one set. Shingles are ordered by how often the corpus
 holds them, and an index lists, per shingle, the sets that have it among their first few:
-two similar sets always meet in such a list. Entries carry the size of their set, and parts
-of a list whose sizes can't match are skipped.
+two similar sets always meet in such a list. Entries carry the size of their set and a bitmap
+of it; pairs whose sizes or bitmaps show that they differ too much are skipped.
 
 Where lists are long, answers are reused instead of comparing all their members. Each round
 compares a list's sets with one leader. Sets similar to it join its group and take over its
@@ -29,8 +29,12 @@ from murmuration.llm.storage import stored
 # change the order of shingles but no result.
 COUNTERS, COUNTER_PARTS = 1 << 20, 64
 
+# Bits of a set's bitmap, held as numbers of 64 bits. A shingle flips one bit, so two bitmaps
+# differ in at most as many bits as there are shingles in only one of the two sets.
+BITMAP_BITS = 256
+
 # After the first round with leaders, all remaining pairs are compared once lists hold at most
-# this many per entry, or when a round has left more than half of them.
+# this many per entry, or when less than a tenth of a round's pairs were similar.
 PAIRS_PER_ENTRY = 2
 
 
@@ -62,16 +66,25 @@ def _signatures(values: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndar
     return texts.mix(sums[edges[1:]] - sums[edges[:-1]] + size.astype(np.uint64)).view(np.int64), size
 
 
+def _bitmaps(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """The bitmap of each row's set."""
+    bit = (texts.mix(values) % np.uint64(BITMAP_BITS)).astype(np.int64)
+    flips = np.bincount(row * BITMAP_BITS + bit, minlength=rows * BITMAP_BITS).astype(np.uint8) & 1
+    numbers = pa.array(np.packbits(flips).view(np.int64))
+    return pa.ListArray.from_arrays(pa.array(range(0, len(numbers) + 1, BITMAP_BITS // 64), pa.int32()), numbers)
+
+
 def _set_table(source: DataFrame, words: int) -> DataFrame:
-    """The set (``set_id``) and ``n_shingles`` of every document."""
+    """The set (``set_id``), ``n_shingles`` and ``bitmap`` of every document."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts.chunks(batches):
-            signature, size = _signatures(*shingle_sets(chunk, words), chunk.rows.num_rows)
-            yield texts.with_columns(chunk.rows, set_id=signature, n_shingles=size.astype(np.int64)).select(
-                [*KEY, "set_id", "n_shingles"])
+            found = *shingle_sets(chunk, words), chunk.rows.num_rows
+            signature, size = _signatures(*found)
+            yield texts.with_columns(chunk.rows, set_id=signature, n_shingles=size.astype(np.int64),
+                                     bitmap=_bitmaps(*found)).select([*KEY, "set_id", "n_shingles", "bitmap"])
 
-    return source.mapInArrow(sets, "key_id long, key_text long, set_id long, n_shingles long")
+    return source.mapInArrow(sets, "key_id long, key_text long, set_id long, n_shingles long, bitmap array<long>")
 
 
 def _frequencies(source: DataFrame, words: int) -> np.ndarray:
@@ -176,8 +189,13 @@ def _with_groups(lists: DataFrame, groups: DataFrame | None) -> DataFrame:
         *lists.columns, F.coalesce("root", "set_id").alias("root"))
 
 
-def _fitting(size: Column, other: Column, percent: int) -> Column:
-    return 100 * F.least(size, other) >= percent * F.greatest(size, other)
+def _fitting(one: str, other: str, percent: int) -> Column:
+    """Whether sizes and bitmaps of two sets (given by column name patterns) allow a link."""
+    size, size_other = (F.col(side.format("size")) for side in (one, other))
+    bits, bits_other = (F.col(side.format("bitmap")) for side in (one, other))
+    differing = sum((F.bit_count(bits[n].bitwiseXOR(bits_other[n])) for n in range(BITMAP_BITS // 64)), F.lit(0))
+    return ((100 * F.least(size, size_other) >= percent * F.greatest(size, size_other))
+            & ((100 + percent) * differing <= (100 - percent) * (size + size_other)))
 
 
 def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -188,30 +206,29 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
     """
     source = keyed(documents, "text")
     sets = stored(_set_table(source, words), "sets")
-    owners = stored(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("k")).select(
-        "set_id", "k.*"), "set-owners")
-    lists = stored(_index_lists(source, words, percent), "index-lists")
+    owners = stored(sets.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min(F.struct(*KEY, "bitmap")).alias("k")).select("set_id", "k.*"), "set-owners")
+    lists = stored(_index_lists(source, words, percent).join(owners.select("set_id", "bitmap"), "set_id"), "index-lists")
     n_entries = lists.count()
     links = checked = groups = None
-    turn, before = 0, float("inf")
+    turn, fruitful = 0, True
     while n_entries:
         grouped = stored(_with_groups(lists, groups), "grouped-lists")
         mixed = grouped.groupBy("token").agg(
-            F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "size", "root")).alias("leader"),
+            F.min(F.struct(F.xxhash64("set_id", *["token"] * (turn > 0), F.lit(turn)), "set_id", "size", "bitmap", "root")).alias("leader"),
             F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         sizes = grouped.groupBy("token", "root").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("token").agg(
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
         left = sizes.agg(F.sum("pairs")).first()[0] or 0
-        last = turn > 0 and (left <= PAIRS_PER_ENTRY * n_entries or left > before / 2)
-        before = left
+        last = turn > 0 and (left <= PAIRS_PER_ENTRY * n_entries or not fruitful)
         if last:
-            other = grouped.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "root")])
+            other = grouped.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "bitmap", "root")])
             pairs = grouped.join(mixed.select("token"), "token").join(other, "token").where(
                 (F.col("set_id") < F.col("set_id_b")) & (F.col("root") != F.col("root_b"))
-                & _fitting(F.col("size"), F.col("size_b"), percent)).select("set_id", F.col("set_id_b").alias("other"))
+                & _fitting("{}", "{}_b", percent)).select("set_id", F.col("set_id_b").alias("other"))
         else:
             pairs = grouped.join(mixed.select("token", "leader"), "token").where(
-                (F.col("root") != F.col("leader.root")) & _fitting(F.col("size"), F.col("leader.size"), percent)).select(
+                (F.col("root") != F.col("leader.root")) & _fitting("{}", "leader.{}", percent)).select(
                 "set_id", F.col("leader.set_id").alias("other"))
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
         if checked is not None:
@@ -220,8 +237,10 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
         found = stored(_compare(pairs, source, owners, words, percent), "found-links")
         checked = pairs if checked is None else checked.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        if not found.isEmpty():
+        n_found = found.count()
+        if n_found:
             groups = stored(connected(links), "groups")
+        fruitful = 10 * n_found >= pairs.count()
         if last:
             break
         turn += 1
