@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with SQL in each partition.
 
-Texts are split into pieces by a pattern. For pieces not met before in the partition, a
+Texts are split into pieces by a pattern. For pieces not met before in the Python worker, a
 recursive DuckDB query holds one row per token and place, joins neighbours with the merge
 table, and contracts each piece's lowest-ranked pair until no pair is left. Decoding joins
 ids with the vocabulary and strings the bytes together in order.
@@ -10,48 +10,43 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
 from murmuration.llm import texts
 from murmuration.llm.token_counts import SPLIT_PATTERN, read_ranks
 
-# Pieces remembered per task; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 400_000
+# Pieces remembered per worker, about 200 bytes each; beyond it the memory starts afresh.
+REMEMBERED_PIECES = 1_000_000
 
 # All places of the lowest rank are contracted at once, the left one first where two
 # overlap. That equals contracting one after the other: a pair that forms around a new
-# token always has a higher rank than the token.
+# token always has a higher rank than the token. In a run of such places every second
+# token is absorbed by the one before it.
 MERGE_SQL = """
 WITH RECURSIVE states AS (
-    SELECT piece, place, token, 0 AS step FROM symbols
+    SELECT piece, place, token, false AS done FROM symbols
     UNION ALL
-    SELECT piece, place, token, step FROM (
-        SELECT piece, place, step + 1 AS step, CASE WHEN joined THEN best ELSE token END AS token,
-               lag(joined, 1, false) OVER (PARTITION BY piece ORDER BY place) AS absorbed
+    SELECT piece, place, CASE WHEN rank = best THEN rank ELSE token END, best IS NULL
+    FROM (
+        SELECT *, coalesce((number - 1 - max(CASE WHEN rank = best THEN 0 ELSE number END) OVER (
+            PARTITION BY piece ORDER BY number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) % 2 = 1, false) AS absorbed
         FROM (
-            SELECT *, coalesce(rank = best AND row_number() OVER (PARTITION BY piece, run ORDER BY place) % 2 = 1,
-                               false) AS joined
+            SELECT pairs.*, merges.rank, min(merges.rank) OVER (PARTITION BY piece) AS best
             FROM (
-                SELECT *, CASE WHEN rank = best THEN number - sum(CASE WHEN rank = best THEN 1 ELSE 0 END)
-                              OVER (PARTITION BY piece ORDER BY place) ELSE -1 END AS run
-                FROM (
-                    SELECT pairs.*, merges.rank, min(merges.rank) OVER (PARTITION BY piece) AS best
-                    FROM (
-                        SELECT *, lead(token) OVER byplace AS following, row_number() OVER byplace AS number
-                        FROM states WINDOW byplace AS (PARTITION BY piece ORDER BY place)
-                    ) pairs LEFT JOIN merges ON merges.first = pairs.token AND merges.second = pairs.following
-                ) WHERE best IS NOT NULL
-            )
+                SELECT piece, place, token, lead(token) OVER byplace AS following, row_number() OVER byplace AS number
+                FROM states WHERE NOT done WINDOW byplace AS (PARTITION BY piece ORDER BY place)
+            ) pairs LEFT JOIN merges ON merges.first = pairs.token AND merges.second = pairs.following
         )
     ) WHERE NOT absorbed
 )
-SELECT piece, list(token ORDER BY place) AS ids
-FROM (SELECT *, max(step) OVER (PARTITION BY piece) AS last FROM states) WHERE step = last
-GROUP BY piece
+SELECT piece, list(token ORDER BY place) AS ids FROM states WHERE done GROUP BY piece
 """
 
 # Bytes travel as characters of the same code, since text aggregates need text.
@@ -70,7 +65,7 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
 
 
 class Codec:
-    """Encodes and decodes texts with one DuckDB connection per task."""
+    """Encodes and decodes texts with one DuckDB connection."""
 
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table):
         import duckdb
@@ -85,9 +80,9 @@ class Codec:
         self.sql.register("vocabulary_rows", vocabulary)
         self.sql.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary_rows")
         self.single = [ranks[bytes([byte])] for byte in range(256)]
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
-    def encode(self, batch: list[str]) -> list[list[int]]:
+    def encode(self, batch: list[str]) -> pa.ListArray:
         pieces = [self.split(text) for text in batch]
         if len(self.known) > REMEMBERED_PIECES:
             self.known = {}
@@ -99,24 +94,34 @@ class Codec:
                 "place": pa.array([n for piece in raw for n in range(len(piece))], pa.int32()),
                 "token": pa.array([self.single[byte] for piece in raw for byte in piece], pa.int32())})
             self.sql.register("symbols", symbols)
-            merged = self.sql.execute(MERGE_SQL).fetchall()
-            self.known.update((new[number], ids) for number, ids in merged)
-        return [list(chain.from_iterable(map(self.known.__getitem__, parts))) for parts in pieces]
-
-    def decode(self, encoded: list[list[int]]) -> list[bytes]:
-        table = pa.table({"text": pa.array(range(len(encoded)), pa.int32()),
-                          "ids": pa.array(encoded, pa.list_(pa.int32()))})
+            merged = self.sql.sql(MERGE_SQL).to_arrow_table().combine_chunks()
+            lists = merged.column("ids").combine_chunks()
+            ids, ends = lists.flatten().to_numpy().tobytes(), np.cumsum(lists.value_lengths().to_numpy()) * 4
+            self.known.update((new[number], ids[start:end]) for number, start, end in zip(
+                merged.column("piece").to_pylist(), [0, *ends[:-1].tolist()], ends.tolist()))
+        encoded = [b"".join(map(self.known.__getitem__, parts)) for parts in pieces]
+        offsets = np.cumsum([0, *map(len, encoded)]) // 4
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+
+    def decode(self, encoded: pa.ListArray) -> list[bytes]:
+        table = pa.table({"text": pa.array(range(len(encoded)), pa.int32()), "ids": encoded})
         self.sql.register("encoded", table)
         found = dict(self.sql.execute(DECODE_SQL).fetchall())
         return [found.get(number, "").encode("latin-1") for number in range(len(encoded))]
 
 
+@lru_cache(maxsize=1)
+def _codec(shared: Broadcast) -> Codec:
+    """The worker's codec; later tasks of the same job find it with the pieces it knows."""
+    return Codec(*shared.value)
+
+
 def _with_codec(documents: DataFrame, rank_file: str, row, schema: str) -> DataFrame:
     ranks = read_ranks(rank_file)
     shared = documents.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(*shared.value)
+        codec = _codec(shared)
         for chunk in texts.chunks(batches):
             batch = [text or "" for text in chunk.rows.column("text").to_pylist()]
             yield row(chunk, codec, codec.encode(batch))
@@ -132,8 +137,8 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
     kept = [c for c in documents.columns if c.lower() != "ids"]
     schema = documents.select(*kept).schema.add("ids", ArrayType(IntegerType()))
 
-    def row(chunk: texts.Chunk, _: Codec, encoded: list) -> pa.RecordBatch:
-        return texts.with_columns(chunk.rows.select(kept), ids=pa.array(encoded, pa.list_(pa.int32())))
+    def row(chunk: texts.Chunk, _: Codec, encoded: pa.ListArray) -> pa.RecordBatch:
+        return texts.with_columns(chunk.rows.select(kept), ids=encoded)
 
     return _with_codec(documents, rank_file, row, schema)
 
@@ -141,11 +146,11 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
 def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
     """Per document: token count and digests of its ids and of the bytes they decode to."""
 
-    def row(chunk: texts.Chunk, codec: Codec, encoded: list) -> pa.RecordBatch:
-        digests = [hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest() for ids in encoded]
+    def row(chunk: texts.Chunk, codec: Codec, encoded: pa.ListArray) -> pa.RecordBatch:
+        digests = [hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest() for ids in encoded.to_pylist()]
         decoded = [hashlib.sha256(text).hexdigest() for text in codec.decode(encoded)]
         return pa.RecordBatch.from_arrays(
-            [chunk.rows.column("doc_id"), pa.array(map(len, encoded), pa.int64()), pa.array(digests), pa.array(decoded)],
+            [chunk.rows.column("doc_id"), encoded.value_lengths().cast(pa.int64()), pa.array(digests), pa.array(decoded)],
             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return _with_codec(documents.select("doc_id", "text"), rank_file, row,
