@@ -8,7 +8,9 @@ aggregation in front of each shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions import keywords, text
@@ -285,3 +287,39 @@ t AS (SELECT created_at, unnest(list_distinct(list_filter(tokens, lambda w: star
       FROM scored WHERE lang = 'en')
 SELECT {window_bounds('created_at', 600)}, tag, label, count(*) AS n FROM t GROUP BY ALL
 """
+
+
+def positive_share_shifts(counts: DataFrame, min_change: float) -> DataFrame:
+    """Tags whose share of Positive posts moved by more than ``min_change`` since the window before.
+
+    ``counts`` has posts per window, tag and label. A tag absent from either of two
+    neighbouring windows gives no row. Shares are compared as exact fractions.
+    """
+    n = F.col("n")
+    totals = counts.groupBy("tag", "window_start", "window_end").agg(
+        F.sum(n).alias("posts"), F.sum(F.when(F.col("label") == POSITIVE, n).otherwise(0)).alias("positive"))
+    by_time = Window.partitionBy("tag").orderBy("window_start")
+    pairs = totals.select("*", *[F.lag(c).over(by_time).alias(f"{c}_before") for c in ("window_end", "posts", "positive")])
+    limit = Fraction(str(min_change))
+    moved = F.abs(F.col("positive") * F.col("posts_before") - F.col("positive_before") * F.col("posts"))
+    shifts = pairs.where((F.col("window_end_before") == F.col("window_start")) & (
+        moved * limit.denominator > F.col("posts") * F.col("posts_before") * limit.numerator))
+    before, share = F.col("positive_before") / F.col("posts_before"), F.col("positive") / F.col("posts")
+    return shifts.select("tag", "window_start", "window_end", "posts_before", "posts", before.alias("share_before"),
+                         share.alias("share"), (share - before).alias("change"))
+
+
+def tag_sentiment_shifts(spark: SparkSession, folder: str, min_change: float = 0.25) -> DataFrame:
+    """Hashtags on which opinion turned from one 10-minute window to the next."""
+    return positive_share_shifts(tag_sentiment_10min(spark, folder), min_change)
+
+
+TAG_SENTIMENT_SHIFTS_SQL = f"""
+WITH counts AS ({TAG_SENTIMENT_10MIN_SQL}),
+w AS (SELECT tag, window_start, window_end, sum(n)::BIGINT AS posts,
+             coalesce(sum(n) FILTER (WHERE label = 'Positive'), 0)::BIGINT AS positive FROM counts GROUP BY ALL)
+SELECT b.tag, b.window_start, b.window_end, a.posts AS posts_before, b.posts, a.positive / a.posts AS share_before,
+       b.positive / b.posts AS share, b.positive / b.posts - a.positive / a.posts AS change
+FROM w a JOIN w b ON a.tag = b.tag AND a.window_end = b.window_start
+WHERE 4 * abs(b.positive * a.posts - a.positive * b.posts) > a.posts * b.posts
+"""

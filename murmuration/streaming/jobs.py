@@ -24,7 +24,8 @@ from murmuration.functions import render
 from murmuration.operators import posts as P
 from murmuration.operators import scoring
 from murmuration.operators.rows import computed_once
-from murmuration.sources.lexicon import Lexicon
+from murmuration.operators.window_counts import tumbling_counts
+from murmuration.sources.lexicon import Lexicon, LexiconTable
 from murmuration.streaming import sinks
 
 # Micro-batch intervals of the original jobs: 2 s for the monitor and trends,
@@ -148,28 +149,25 @@ def start_label_counts_10s(posts: DataFrame, lexicon: Lexicon, out: str, checkpo
     )
 
 
-def start_label_counts_processing_time(posts: DataFrame, lexicon: Lexicon, out: str, checkpoint: str,
+def start_label_counts_processing_time(posts: DataFrame, lexicon: Lexicon | LexiconTable, out: str, checkpoint: str,
                                        trigger: dict = MONITOR_TRIGGER) -> StreamingQuery:
-    """Label counts per 10 s window of the time each post is processed.
+    """Label counts of English posts per 10 s window of the time each post is processed.
 
-    Every post of a micro-batch gets the batch's processing time, as
-    arrival-time windows do; the results depend on when the job runs.
+    Every post of a micro-batch gets the batch's processing time, so the results depend on
+    when the job runs. Each batch writes its own counts; ``total_label_counts`` adds up those
+    of batches that share a window.
     """
-    labelled = scoring.with_lenient_label(P.filter_language(posts, "en"), lexicon)
-    stamped = labelled.withColumn("processed_at", F.current_timestamp())
-    counts = (
-        stamped.withWatermark("processed_at", "0 seconds")
-        .groupBy(F.window("processed_at", "10 seconds"), "label")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "label", "n")
-    )
-    return (
-        counts.writeStream.queryName("label_counts_processing_time").outputMode("append")
-        .format("parquet").option("path", out)
-        .option("checkpointLocation", f"{checkpoint}/label_counts_processing_time")
-        .trigger(**trigger).start()
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        labelled = scoring.with_lenient_label(batch, lexicon).withColumn("processed_at", F.current_timestamp())
+        sinks.write_batch(tumbling_counts(labelled, "processed_at", "label", 10), out, batch_id)
+
+    return _start(P.filter_language(posts, "en"), "label_counts_processing_time", checkpoint, trigger, write)
+
+
+def total_label_counts(written: DataFrame) -> DataFrame:
+    """One row per window and label from the counts that single batches wrote."""
+    return written.groupBy("window_start", "window_end", "label").agg(F.sum("n").alias("n"))
 
 
 def sliding_tag_counts(tags: DataFrame, size_s: int, slide_s: int, delay: str) -> DataFrame:
@@ -314,32 +312,24 @@ def start_message_outbox(posts: DataFrame, terms: list[str], out: str, checkpoin
     return _start(messages, "message_outbox", checkpoint, trigger, write)
 
 
-def start_land_labelled_posts(posts: DataFrame, lexicon: Lexicon, out: str, checkpoint: str,
-                              trigger: dict = MONITOR_TRIGGER, dedupe_horizon: str = "1 hour") -> StreamingQuery:
-    """Land each English post once with its lenient tokens and label.
-
-    Repeated deliveries of a post_id arriving within ``dedupe_horizon`` of each
-    other (by arrival time) are merged in the stream's state; the state keeps
-    only keys inside that horizon.
-    """
-    english = P.filter_language(posts, "en")
-    once = english.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["post_id"])
-    landed = scoring.with_lenient(once, lexicon).select(
-        "post_id", "created_at", "text", F.col("lenient_tokens").alias("tokens"), "label"
-    )
+def start_land_labelled_posts(posts: DataFrame, lexicon: Lexicon | LexiconTable, out: str, checkpoint: str,
+                              trigger: dict = MONITOR_TRIGGER) -> StreamingQuery:
+    """Land each English post once, however late, with its lenient tokens and label."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, out, batch_id)
+        new = sinks.unseen_posts(batch, out, batch_id)
+        landed = scoring.with_lenient(new, lexicon).select(
+            "post_id", "created_at", "text", F.col("lenient_tokens").alias("tokens"), "label", sinks.CREATED_DAY)
+        sinks.write_batch(landed, out, batch_id, partition_by=[sinks.CREATED_DAY])
 
-    return _start(landed, "land_labelled_posts", checkpoint, trigger, write)
+    return _start(P.filter_language(posts, "en"), "land_labelled_posts", checkpoint, trigger, sinks.each_batch(write))
 
 
-def start_dedupe_posts(posts: DataFrame, out: str, checkpoint: str, trigger: dict = MONITOR_TRIGGER,
-                       dedupe_horizon: str = "1 hour") -> StreamingQuery:
-    """Upsert posts into a table keyed on post_id, merging repeated deliveries."""
-    once = posts.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["post_id"])
+def start_dedupe_posts(posts: DataFrame, out: str, checkpoint: str, trigger: dict = MONITOR_TRIGGER) -> StreamingQuery:
+    """Keep a table of posts keyed on post_id; repeated deliveries add nothing, however late."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, out, batch_id)
+        new = sinks.unseen_posts(batch, out, batch_id)
+        sinks.write_batch(new, out, batch_id, partition_by=[sinks.CREATED_DAY])
 
-    return _start(once, "dedupe_posts", checkpoint, trigger, write)
+    return _start(posts, "dedupe_posts", checkpoint, trigger, sinks.each_batch(write))

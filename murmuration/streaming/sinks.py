@@ -18,6 +18,9 @@ from murmuration.functions.windows import MICROS, floor_to, micros
 
 BATCH_ID = "batch_id"
 
+# Partitions of tables keyed on post_id. Copies of a post share their creation time.
+CREATED_DAY = "created_day"
+
 
 def batch_ms(ts: str, interval_s: int) -> F.Column:
     """End of the ``interval_s`` interval holding ``ts``, in epoch milliseconds."""
@@ -42,6 +45,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
     )
 
 
+def unseen_posts(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The batch's posts that no earlier batch wrote to the table at ``path``, each once.
+
+    Adds ``created_day``, by which that table must be partitioned: only the days that occur
+    in the batch are read, and of them only the ids. Rows of the same batch don't count, so
+    a retried batch finds the same posts again.
+    """
+    posts = batch.dropDuplicates(["post_id"]).withColumn(
+        CREATED_DAY, F.coalesce(F.to_date("created_at"), F.lit("1970-01-01").cast("date")))
+    if batch_id == 0:
+        return posts
+    days = [row[0] for row in posts.select(CREATED_DAY).distinct().collect()]
+    held = batch.sparkSession.read.schema(f"post_id BIGINT, {CREATED_DAY} DATE, {BATCH_ID} BIGINT").parquet(path)
+    held = held.where(F.col(CREATED_DAY).isin(days) & (F.col(BATCH_ID) < batch_id))
+    return posts.join(held.select("post_id"), "post_id", "left_anti")
+
+
 def write_lines(df: DataFrame, line: str, path: str, batch_id: int,
                 partition_by: Sequence[str] = ()) -> None:
     """Write one record per line: backslash, CR and LF escaped."""
