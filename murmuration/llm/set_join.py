@@ -6,7 +6,7 @@ two similar sets always meet in such a list. Entries carry the size of their set
 of it; pairs whose sizes or bitmaps show that they differ too much are skipped.
 
 Where lists are long, answers are reused instead of comparing all their members. Each round
-compares a list's sets with one leader. Sets similar to it join its group and take over its
+compares a list's sets with a few leaders. Sets similar to one join its group and take over its
 answers; they are not compared with each other any more. Pairs of different groups that are
 left in the end are all compared, so no link between groups is missed.
 """
@@ -33,6 +33,10 @@ COUNTERS, COUNTER_PARTS = 1 << 20, 64
 # differ in at most as many bits as there are shingles in only one of the two sets.
 BITMAP_BITS = 256
 
+# Sets of a list that the others are compared with in one round; the first round has one,
+# the same for all lists that hold it.
+LEADERS = 6
+
 # After the first round with leaders, all remaining pairs are compared once lists hold at most
 # this many per entry, or when less than a tenth of a round's pairs were similar.
 PAIRS_PER_ENTRY = 2
@@ -214,20 +218,21 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
     turn, fruitful = 0, True
     while n_entries:
         grouped = stored(_with_groups(lists, groups), "grouped-lists")
-        mixed = grouped.groupBy("token").agg(
-            F.min(F.struct(F.xxhash64("set_id", *["token"] * (turn > 0), F.lit(turn)), "set_id", "size", "bitmap", "root")).alias("leader"),
-            F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         sizes = grouped.groupBy("token", "root").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("token").agg(
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
         left = sizes.agg(F.sum("pairs")).first()[0] or 0
         last = turn > 0 and (left <= PAIRS_PER_ENTRY * n_entries or not fruitful)
         if last:
+            mixed = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
             other = grouped.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "bitmap", "root")])
             pairs = grouped.join(mixed.select("token"), "token").join(other, "token").where(
                 (F.col("set_id") < F.col("set_id_b")) & (F.col("root") != F.col("root_b"))
                 & _fitting("{}", "{}_b", percent)).select("set_id", F.col("set_id_b").alias("other"))
         else:
-            pairs = grouped.join(mixed.select("token", "leader"), "token").where(
+            part = F.pmod(F.xxhash64("set_id"), F.lit(LEADERS if turn else 1))
+            leaders = grouped.groupBy("token", part.alias("part")).agg(F.min(F.struct(
+                F.xxhash64("set_id", *["token"] * (turn > 0), F.lit(turn)), "set_id", "size", "bitmap", "root")).alias("leader"))
+            pairs = grouped.join(leaders, "token").where(
                 (F.col("root") != F.col("leader.root")) & _fitting("{}", "leader.{}", percent)).select(
                 "set_id", F.col("leader.set_id").alias("other"))
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
