@@ -47,13 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints and lineage-cutting tables live below it, so a lost
     executor or a restarted job finds them again. When the setting is absent
-    (a local test session), a fresh private folder is made and recorded in the
+    in a local session, a fresh private folder is made and recorded in the
     session so every later call in this process agrees.
     """
     for key in ("spark.checkpoint.dir", "spark.murmuration.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="murmuration-ckpt-")
     spark.conf.set("spark.murmuration.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))

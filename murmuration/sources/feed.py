@@ -131,3 +131,10 @@ def rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "payload", "reason"
     )
+
+
+def deleted_post(payload: Column) -> Column:
+    """The id of the post that a deletion notice names; null without an integer id."""
+    v = F.try_parse_json(payload)
+    kind = F.schema_of_variant(F.variant_get(v, "$.delete.status.id", "variant"))
+    return F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(v, "$.delete.status.id", "bigint"))
