@@ -172,9 +172,8 @@ def connected(links: DataFrame) -> DataFrame:
     result to the shared folder.
     """
     both = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    roots = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root"))
+    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
     while True:
-        roots = stored(roots, "roots")
         near = both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
         lower = roots.join(near, F.col("node") == F.col("a")).select("node", F.least("root", "near").alias("root"),
                                                                      F.col("root").alias("before"))
