@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.functions import keywords
+from murmuration.operators.rows import explode_kept
 
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
@@ -30,6 +31,19 @@ def keyword_track(posts: DataFrame, terms: Iterable[str]) -> DataFrame:
     return posts.where(keywords.mentions_any(F.col("text"), terms))
 
 
+def explode_terms(posts: DataFrame, terms: Iterable[str], *keep: str) -> DataFrame:
+    """One row per post and (lower-cased) ``term`` it mentions, with the ``keep`` columns.
+
+    Posts meet terms by a term's first word, so each post is checked against few of them.
+    """
+    patterns = [(term, keywords.term_pattern([term])) for term in keywords.distinct_terms(terms)]
+    found = keywords.words(F.col("term"))
+    tracked = posts.sparkSession.createDataFrame(patterns, "term STRING, pattern STRING").select(
+        "term", "pattern", F.coalesce(F.get(found, F.lit(1)), F.lit("")).alias("word"))
+    worded = explode_kept(posts, keywords.words(F.col("text")), "word", "text", *keep)
+    return worded.join(tracked, "word").where(F.rlike("text", F.col("pattern"))).select("term", *keep)
+
+
 def project_text(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", "text")
 

@@ -17,6 +17,7 @@ from murmuration.functions import keywords, text
 from murmuration.functions.membership import in_words
 from murmuration.functions.sentiment import polarity
 from murmuration.operators import ranking, scoring
+from murmuration.operators.posts import explode_terms
 from murmuration.operators.window_counts import tumbling_counts
 from murmuration.plans import common
 from murmuration.plans.sql_rules import SCORED_CTE, window_bounds
@@ -255,7 +256,7 @@ def term_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     if terms:
         posts = posts.where(keywords.mentions_any(F.col("text"), terms))
     posts = scoring.with_lenient_label(posts, common.lexicon(spark, folder))
-    per_term = explode_kept(posts, keywords.matched_terms(F.col("text"), terms), "term", "created_at", "label")
+    per_term = explode_terms(posts, terms, "created_at", "label")
     counted = tumbling_counts(per_term, "created_at", ["term", "label"], 30)
     return counted.select("window_start", "window_end", "term", "label", "n")
 

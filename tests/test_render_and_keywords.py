@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmuration.functions import keywords, render
+from murmuration.operators.posts import explode_terms
 
 
 @pytest.mark.parametrize(
@@ -68,7 +69,26 @@ def test_no_terms_keeps_everything(spark):
     assert [r[0] for r in df.select(keywords.mentions_any(F.col("text"), [])).collect()] == [True, True]
 
 
+def _terms(spark, texts, terms):
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    return sorted((r.id, r.term) for r in explode_terms(df, terms, "id").collect())
+
+
 def test_matched_terms_merge_case_variants(spark):
-    df = spark.createDataFrame([("Niplykroj and thizou",)], "text string")
-    got = df.select(keywords.matched_terms(F.col("text"), ["Niplykroj", "niplykroj", "Thizou", "other"])).first()[0]
-    assert got == ["niplykroj", "thizou"]
+    assert _terms(spark, ["Niplykroj and thizou"], ["Niplykroj", "niplykroj", "Thizou", "other"]) == [
+        (0, "niplykroj"), (0, "thizou")]
+
+
+def test_overlapping_terms_all_count(spark):
+    texts = ["A CAR sale, car", "scar sale", None, "#Tag site.example", "+++", "ÉTÉ"]
+    terms = ["car", "car sale", "sale", "#tag", "tag", "site.example", "+", "été", ""]
+    assert _terms(spark, texts, terms) == [
+        (0, "car"), (0, "car sale"), (0, "sale"), (1, "sale"), (3, "#tag"), (3, "site.example"), (3, "tag"), (4, "+"), (5, "été")]
+
+
+def test_long_term_lists_match_the_same(spark):
+    terms = [f"term{n}" for n in range(20_000)] + ["car", "car sale"]
+    texts = ["a term19999 b", "term20000", "my car", "car sales", "term1 term12", "cars"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in df.select(keywords.mentions_any(F.col("text"), terms)).collect()] == [True, False, True, True, True, False]
+    assert _terms(spark, texts, terms) == [(0, "term19999"), (2, "car"), (3, "car"), (4, "term1"), (4, "term12")]
