@@ -38,7 +38,7 @@ BITMAP_BITS = 256
 LEADERS = 6
 
 # After the first round with leaders, all remaining pairs are compared once lists hold at most
-# this many per entry, or when less than a tenth of a round's pairs were similar.
+# this many per entry, or when a round had no pairs or less than a tenth of them were similar.
 PAIRS_PER_ENTRY = 2
 
 
@@ -241,10 +241,10 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
         found = stored(_compare(pairs, source, owners, words, percent), "found-links")
         checked = pairs if checked is None else checked.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        n_found = found.count()
+        n_pairs, n_found = pairs.count(), found.count()
         if n_found:
             groups = stored(connected(links), "groups")
-        fruitful = 10 * n_found >= pairs.count()
+        fruitful = n_pairs > 0 and 10 * n_found >= n_pairs
         if last:
             break
         turn += 1

@@ -1,6 +1,7 @@
 """Corpus reports against plain Python versions, on made-up texts with odd rows."""
 
 import hashlib
+import itertools
 import random
 import zlib
 from collections import Counter
@@ -58,6 +59,15 @@ def test_near_duplicates(documents, rows):
     same(set_join.near_duplicate_report(documents).collect(), plain.near_duplicates(rows))
 
 
+def test_near_duplicates_among_texts_of_shared_paragraphs(spark):
+    # Made-up paragraphs: many texts meet in each index list, but no two are similar enough to link.
+    pick = random.Random(7)
+    pool = [" ".join(f"w{pick.randrange(5000)}" for _ in range(30)) for _ in range(10)]
+    rows = [*enumerate(" ".join(parts) for parts in itertools.combinations(pool, 3))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    same(set_join.near_duplicate_report(documents).collect(), plain.near_duplicates(rows))
+
+
 def test_license_places(documents, rows):
     same([tuple(r)[:6] for r in licenses.license_report(documents).collect()], plain.license_places(rows))
 
