@@ -126,6 +126,15 @@ def test_quality_statistics(documents, rows):
         assert not (row.base_failed and row.kept)
 
 
+def test_rare_languages_have_their_own_band(spark):
+    table = spark.range(5000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 3, "rare").when(F.col("id") > 4, "en").alias("lang"),
+        F.lit(100).alias("n_words"), F.lit(0).alias("n_repeat_words"), F.lit(5000).alias("word_chars"),
+        F.when(F.col("id") < 4, 20.0).otherwise(9 + F.col("id") % 10 / 10).alias("surprise"), F.lit(9.0).alias("word_surprise"))
+    # Row 3 has no language and is far from the band of all.
+    assert [r.doc_id for r in quality.judge(table).where("not kept").collect()] == [3]
+
+
 def test_shards(documents, rows):
     found = resharding.rebalanced_layout(documents).collect()
     same([(r.doc_id, r.size, r.text_crc32) for r in found],
