@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmuration.llm import (
-    bpe, decontamination, licenses, passage_index, quality, resharding, set_join, suffix_order, token_counts, warc,
+    bpe, decontamination, licenses, passage_index, quality, resharding, set_join, suffix_order, texts, token_counts,
+    warc,
 )
 from tests.llm import plain
 
@@ -126,6 +127,46 @@ def test_quality_statistics(documents, rows):
         assert not (row.base_failed and row.kept)
 
 
+def made_up_language(letters, pick, word_length=4):
+    """A writer of texts in which few words can follow each word."""
+    words = ["".join(pick.choices(letters, k=word_length)) for _ in range(300)]
+    after = {word: pick.sample(words, 4) for word in words}
+
+    def text(n):
+        found = [pick.choice(words)]
+        while len(found) < n:
+            found.append(pick.choice(after[found[-1]]))
+        return found
+
+    return text
+
+
+def test_garbled_and_shuffled_texts_fail_in_every_script(spark):
+    # Made-up languages, with garbled and shuffled texts that are made up for this test too.
+    pick, rows, bad = random.Random(3), [], set()
+    for lang, letters in (("en", "abcdefghijklmnop"), ("ru", "абвгдежзиклмнопр")):
+        text = made_up_language(letters, pick)
+        rows += [(lang, " ".join(text(250))) for _ in range(150)]
+        shuffled = text(250)
+        pick.shuffle(shuffled)
+        garbled = ["".join(pick.choices(letters, k=4)) for _ in range(250)]
+        for words in (shuffled, garbled):
+            bad.add(len(rows))
+            rows.append((lang, " ".join(words)))
+        copied = text(250)
+        rows += [(lang, " ".join([*copied[:at], "new", *copied[at + 1:]])) for at in range(0, 250, 10)]
+    documents = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+    assert {r.doc_id for r in quality.quality_report(documents).collect() if not r.kept} == bad
+
+
+def test_words_of_scripts_without_spaces():
+    batch = pa.RecordBatch.from_pydict({"text": ["Ab 日本x語。é", "", "日", "ab ü本"]})
+    (chunk,) = texts.chunks(iter([batch]))
+    words, first = quality.model_words(chunk)
+    assert first.tolist() == [0, 7, 7, 8, 11]  # ab 日 本 x 語 。 é | | 日 | ab ü 本
+    assert words[7] == words[1] and words[8] == words[0] and words[10] == words[2]
+
+
 def test_rare_languages_have_their_own_band(spark):
     table = spark.range(5000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 3, "rare").when(F.col("id") > 4, "en").alias("lang"),
