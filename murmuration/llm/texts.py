@@ -120,22 +120,66 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(forward), np.multiply.accumulate(backward)
 
 
+# Sums that wrap around at 64 bits agree for some pairs of long, patterned spans, whatever the
+# base. Spans longer than this also get sums modulo a prime, for two bases.
+PLAIN_SPAN = 64
+PRIME = (1 << 31) - 1
+PRIME_BASES = (0x2545F491, 0x5851F42D)
+
+
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """Values below 2**63 modulo the prime."""
+    values = (values & np.uint64(PRIME)) + (values >> np.uint64(31))
+    values = (values & np.uint64(PRIME)) + (values >> np.uint64(31))
+    return np.where(values >= PRIME, values - np.uint64(PRIME), values)
+
+
+@lru_cache(maxsize=4)
+def _prime_powers(base: int, size: int) -> np.ndarray:
+    found = np.ones(1, np.uint64)
+    while len(found) < size:
+        found = np.append(found, _reduced(found * np.uint64(pow(base, len(found), PRIME))))
+    return found
+
+
 class SpanHasher:
-    """64-bit hashes of any spans of a byte array, from one running sum."""
+    """64-bit hashes of any spans of a byte array, from running sums."""
 
     def __init__(self, data: np.ndarray, lower: bool = False):
-        size = max(CHUNK_BYTES, 1 << int(len(data)).bit_length())
-        forward, self.back = _powers(size)
-        codes = BYTE_CODES[LOWER] if lower else BYTE_CODES
+        self.size = max(CHUNK_BYTES, 1 << int(len(data)).bit_length())
+        forward, self.back = _powers(self.size)
+        self.data, self.codes = data, BYTE_CODES[LOWER] if lower else BYTE_CODES
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * forward[:len(data)], out=self.sums[1:])
+        np.cumsum(self.codes[data] * forward[:len(data)], out=self.sums[1:])
+        self.prime_sums: list[np.ndarray] = []
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.back[start])
+        found = mix((self.sums[end] - self.sums[start]) * self.back[start])
+        long = np.flatnonzero(end - start > PLAIN_SPAN)
+        if len(long):
+            found[long] = mix(found[long] ^ self._modulo_prime(start[long], end[long]))
+        return found
+
+    def _modulo_prime(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Two sums modulo the prime as one number; made when the first long span is met."""
+        if not self.prime_sums:
+            codes = self.codes >> np.uint64(33)
+            for base in PRIME_BASES:
+                terms = codes[self.data] * _prime_powers(base, self.size)[:len(self.data)]
+                terms = (terms & np.uint64(PRIME)) + (terms >> np.uint64(31))
+                self.prime_sums.append(np.append(np.uint64(0), np.cumsum(terms, dtype=np.uint64)))
+        found = np.zeros(len(start), np.uint64)
+        for base, sums in zip(PRIME_BASES, self.prime_sums):
+            back = _prime_powers(pow(base, -1, PRIME), self.size)[start]
+            found = found << np.uint64(32) | _reduced(_reduced(sums[end] - sums[start]) * back)
+        return found
 
     def every(self, length: int) -> np.ndarray:
         """Hashes of all spans of one length, by start."""
         count = max(0, len(self.sums) - length)
+        if length > PLAIN_SPAN:
+            start = np.arange(count)
+            return self(start, start + length)
         return mix((self.sums[length:] - self.sums[:count]) * self.back[:count])
 
 

@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -159,12 +160,50 @@ def test_garbled_and_shuffled_texts_fail_in_every_script(spark):
     assert {r.doc_id for r in quality.quality_report(documents).collect() if not r.kept} == bad
 
 
-def test_words_of_scripts_without_spaces():
-    batch = pa.RecordBatch.from_pydict({"text": ["Ab 日本x語。é", "", "日", "ab ü本"]})
+def test_characters_of_every_script_have_their_own_numbers():
+    batch = pa.RecordBatch.from_pydict({"text": ["Ab\t日本x😀é", "", None, "日é ab日\n"]})
     (chunk,) = texts.chunks(iter([batch]))
-    words, first = quality.model_words(chunk)
-    assert first.tolist() == [0, 7, 7, 8, 11]  # ab 日 本 x 語 。 é | | 日 | ab ü 本
-    assert words[7] == words[1] and words[8] == words[0] and words[10] == words[2]
+    codes, first = quality.symbols(chunk)
+    assert first.tolist() == [0, 8, 8, 8, 15]
+    assert codes[:3].tolist() == [97, 98, 32] and len(set(codes[:8])) == 8
+    assert codes[8] == codes[3] == codes[13] and codes[9] == codes[7] and codes[14] == 32
+    (chunk,) = texts.chunks(iter([pa.RecordBatch.from_pydict({"text": ["日é" * 7, "short", "語é" + "日é" * 6]})]))
+    grams, kinds, edges = quality.sequences(chunk)
+    assert edges.tolist() == [0, 4, 4, 8]
+    assert grams[0] == grams[2] == grams[4] != grams[1] and kinds[1] == kinds[3] == kinds[5]
+
+
+def test_quality_model_in_slices_gives_equal_scores(documents):
+    whole, sliced = (quality.measure(documents, size).select("doc_id", "n_words", F.round("surprise", 6)).collect()
+                     for size in (quality.GRAMS_PER_SLICE, 5000))
+    same(whole, sliced)
+    assert any(r[2] for r in whole)
+
+
+def test_patterned_words_of_equal_length_differ():
+    # Each letter of the second word is the other one of two; plain 64-bit sums can't tell them apart.
+    signs = [bin(n).count("1") % 2 for n in range(4096)]
+    for size in (512, 1024, 2048, 4096):
+        one, other = ("".join("ab"[s ^ flip] for s in signs[:size]) for flip in (0, 1))
+        (chunk,) = texts.chunks(iter([pa.RecordBatch.from_pydict({"text": [one, other, "x" + one]})]))
+        hasher = texts.SpanHasher(chunk.data)
+        found = hasher(np.array([0, size, 2 * size + 1]), np.array([size, 2 * size, 3 * size + 1]))
+        assert found[0] != found[1] and found[0] == found[2]
+        assert hasher.every(size)[0] == found[0]
+
+
+def test_patterned_words_are_not_copies(spark):
+    signs = [bin(n).count("1") % 2 for n in range(1024)]
+    words = ["".join("ab"[s ^ flip] for s in signs) for flip in (0, 1)]
+    before = " ".join(f"w{n}" for n in range(12))
+    rows = [(1, words[0]), (2, words[1]), (3, f"{before} {words[0]}"), (4, f"{before} {words[1]}"), (5, "\n".join(words))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    same(set_join.near_duplicate_report(documents).collect(), plain.near_duplicates(rows))
+    same(passage_index.passage_report(documents).collect(), plain.known_passages(rows))
+    items = spark.createDataFrame([(1, words[0])], "item_id long, text string")
+    same(decontamination.contamination_report(documents, items).collect(), plain.benchmark_hits(rows, [(1, words[0])]))
+    texts_of = documents.withColumn("lang", F.lit("en"))
+    assert {r.n_dup_lines for r in quality.quality_report(texts_of).collect()} == {0}
 
 
 def test_rare_languages_have_their_own_band(spark):
