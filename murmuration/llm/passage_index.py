@@ -130,15 +130,10 @@ def drop_known_passages(documents: DataFrame, window: int = 13) -> DataFrame:
         for chunk in texts.chunks(batches):
             words = texts.spans(texts.NOT_BLANK[chunk.data], chunk.offsets)
             removed = with_cover(chunk, words.first)
-            # Blank out removed words and split again: what is left needs no Python per word.
-            edge = np.zeros(len(chunk.data) + 1, np.int8)
-            edge[words.start[removed]] += 1
-            edge[words.end[removed]] -= 1
-            left = np.where(np.cumsum(edge[:-1]) > 0, ord(" "), chunk.data).astype(np.uint8).tobytes()
-            kept = [b" ".join(left[a:b].split()).decode() for a, b in zip(chunk.offsets, chunk.offsets[1:])]
             yield pa.RecordBatch.from_arrays(
                 [chunk.rows.column("doc_id"), pa.array(words.counts.astype(np.int64)),
-                 pa.array(texts.by_row(removed, words.first)), pa.array(kept)],
+                 pa.array(texts.by_row(removed, words.first)),
+                 pa.array(texts.without_words(chunk, words, removed))],
                 names=["doc_id", "n_words", "n_removed", "kept"])
 
     return source.join(spans, KEY, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

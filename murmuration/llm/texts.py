@@ -206,6 +206,16 @@ def covered(starts: np.ndarray, length: int | np.ndarray, total: int) -> np.ndar
     return np.cumsum(edge[:total]) > 0
 
 
+def without_words(chunk: Chunk, words: Words, removed: np.ndarray) -> list[str]:
+    """The texts without the flagged words, the others joined by single spaces."""
+    # Blank out removed words and split again: what is left needs no Python per word.
+    edge = np.zeros(len(chunk.data) + 1, np.int8)
+    edge[words.start[removed]] += 1
+    edge[words.end[removed]] -= 1
+    left = np.where(np.cumsum(edge[:-1]) > 0, ord(" "), chunk.data).astype(np.uint8).tobytes()
+    return [b" ".join(left[a:b].split()).decode() for a, b in zip(chunk.offsets, chunk.offsets[1:])]
+
+
 def by_row(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Sums of a flag or number per row, given each row's edges."""
     sums = np.zeros(len(values) + 1, np.int64)

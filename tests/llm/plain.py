@@ -134,3 +134,89 @@ def near_duplicates(docs, k=4, pct=85):
         if d is not None:
             m[f(i)] = min(m.get(f(i), d), d)
     return [(d, len(s), m.get(f(i))) for i, (d, s) in enumerate(S)]
+
+
+def runs_of(words):
+    """Start, length and period of all maximal runs of four periods and six words."""
+    found = {}
+    for q in range(1, len(words) // 4 + 1):
+        i = 0
+        while i + q < len(words):
+            j = i
+            while j + q < len(words) and words[j] == words[j + q]:
+                j += 1
+            if j > i and j + q - i >= max(6, 4 * q):
+                found.setdefault((i, j + q - i), q)
+            i = j + 1
+    return sorted(((s, n, q) for (s, n), q in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def word_runs(docs):
+    out = []
+    for i, t in docs:
+        words = PLAIN_WORD.findall(t or '')
+        runs = runs_of(words)
+        gone = {k for s, n, q in runs for k in range(s + q, s + n)}
+        best = min(runs, key=lambda r: (-r[1], r[0], r[2]), default=None)
+        left = ' '.join(w for k, w in enumerate(words) if k not in gone)
+        lines = ''.join(f'{s},{n},{q}\n' for s, n, q in runs)
+        out.append((i, len(words), len(runs), *(best or (None,) * 3), 1000 * best[1] // best[2] if best else None,
+                    hashlib.sha256(lines.encode()).hexdigest(), hashlib.sha256(left.encode()).hexdigest()))
+    return out
+
+
+def cheapest_repair(turns):
+    """Cost and edits for (role, text, fault) turns, by trying everything from the end."""
+    best = {}
+    follow = {'': 'u', 's': 'u', 'u': 'a', 'a': 'u'}
+    inf = (10**9, '')
+    for i in range(len(turns), -1, -1):
+        for state in follow:
+            best[i, state] = (0, '') if i == len(turns) and state in ('', 'a') else inf
+        for _ in range(4):
+            for state, after in follow.items():
+                ways = [best[i, state], (best[i, after][0] + 2, 'I' + best[i, after][1])]
+                if i < len(turns):
+                    role, _, fault = turns[i]
+                    ways.append((best[i + 1, state][0] + 3, 'D' + best[i + 1, state][1]))
+                    if fault not in ('blank', 'duplicate'):
+                        more = fault == 'truncated'
+                        ways.append((best[i + 1, after][0] + 2 + more, 'R' + best[i + 1, after][1]))
+                        if role[:1] == after or (state == '' and role[:1] == 's'):
+                            kept = best[i + 1, role[:1]]
+                            ways.append((kept[0] + more, 'K' + kept[1]))
+                best[i, state] = min(ways)
+    return best[0, '']
+
+
+def repaired(rows):
+    """A report per conversation from (conv_id, turn, role, text) rows."""
+    talks = defaultdict(list)
+    for c, t, r, x in rows:
+        talks[c].append((t is not None, t or 0, r if r is not None else ' ', x if x is not None else ' '))
+    out = []
+    for c, turns in talks.items():
+        turns.sort()
+        seen, flagged = set(), []
+        for _, _, r, x in turns:
+            fault = ('blank' if not PLAIN_WORD.search(x) else 'duplicate' if (r, x) in seen
+                     else 'truncated' if PLAIN_WORD.findall(x)[-1][-1] not in '.!?' else None)
+            seen.add((r, x))
+            flagged.append((r, x, fault))
+        cost, audit = cheapest_repair(flagged)
+        state, left, at = '', [], iter(flagged)
+        for edit in audit:
+            role, text = ('', '') if edit == 'I' else next(at)[:2]
+            if edit == 'D':
+                continue
+            if edit != 'K':
+                role = 'assistant' if state == 'u' else 'user'
+            left.append(f'{role}:{text}')
+            state = role[:1]
+        numbers = {t for known, t, _, _ in turns if known}
+        faults = Counter(f for _, _, f in flagged)
+        illegal = sum(a[0][:1] + b[0][:1] not in ('su', 'ua', 'au') for a, b in zip(flagged, flagged[1:]))
+        out.append((c, max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0, faults['blank'],
+                    faults['duplicate'], faults['truncated'], illegal, cost, audit,
+                    hashlib.sha256('\n'.join(left).encode()).hexdigest()))
+    return out
