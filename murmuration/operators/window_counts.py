@@ -37,25 +37,33 @@ def pane_counts(df: DataFrame, ts: str, keys, slide_s: int, count_col: str = "n"
 
 
 def panes_to_windows(panes: DataFrame, size_s: int, slide_s: int) -> Column:
-    """Start (microseconds) of every window that holds the pane, as an array."""
+    """Start (microseconds) of every window that holds the pane, as an array.
+
+    Panes may be shorter than the slide, if it is a multiple of their length.
+    """
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     steps = size_s // slide_s
+    last = floor_to(F.col("pane_us"), slide_s * MICROS)
     return F.transform(
         F.sequence(F.lit(0), F.lit(steps - 1)),
-        lambda j: F.col("pane_us") - j.cast("long") * F.lit(slide_s * MICROS),
+        lambda j: last - j.cast("long") * F.lit(slide_s * MICROS),
     )
 
 
 def sliding_counts(df: DataFrame, ts: str, keys, size_s: int, slide_s: int,
                    count_col: str = "n") -> DataFrame:
     """Rows per sliding window and key, via per-pane pre-aggregation."""
+    return windows_of_panes(pane_counts(df, ts, keys, slide_s, count_col), keys, size_s, slide_s, count_col)
+
+
+def windows_of_panes(panes: DataFrame, keys, size_s: int, slide_s: int, count_col: str = "n") -> DataFrame:
+    """Sums of pane counts per sliding window and key; a pane may have several rows."""
     keys = _keys(keys)
-    panes = pane_counts(df, ts, keys, slide_s, "_pane_n")
     expanded = panes.select(
-        F.explode(panes_to_windows(panes, size_s, slide_s)).alias("_start"), *keys, "_pane_n"
+        F.explode(panes_to_windows(panes, size_s, slide_s)).alias("_start"), *keys, count_col
     )
-    summed = expanded.groupBy("_start", *keys).agg(F.sum("_pane_n").alias(count_col))
+    summed = expanded.groupBy("_start", *keys).agg(F.sum(count_col).alias(count_col))
     return summed.select(*bounds(F.col("_start"), size_s), *keys, count_col)
 
 

@@ -6,36 +6,41 @@ job's streaming queries and returns them. Restarting with the same checkpoint
 folder resumes where the job stopped; outputs are keyed on batch id (see
 ``streaming.sinks``), so a stop at any point neither loses nor repeats output.
 
-Windowed counts run in append mode behind a watermark on ``created_at``: a
-window is written once, when the watermark passes its end, and is final.
-Posts later than the watermark are dropped by Spark, so the delay is chosen
-to exceed the feed's lateness; state holds only windows not yet closed.
+Windowed counts have two parts. The stream adds up short panes, to which posts
+count however late they are. A ``report_*`` function then writes each window
+once, up to a time by which the caller knows all posts to have arrived
+(``streaming.panes``). Only ``start_label_counts_10s`` drops late posts.
+
+Posts are scored inside each micro-batch, so word lists of any size work.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmuration.functions import render
 from murmuration.operators import posts as P
-from murmuration.operators import scoring
+from murmuration.operators import ranking, scoring
 from murmuration.operators.rows import computed_once
 from murmuration.operators.window_counts import tumbling_counts
 from murmuration.sources.lexicon import Lexicon, LexiconTable
-from murmuration.streaming import sinks
+from murmuration.streaming import panes, sinks
 
 # Micro-batch intervals of the original jobs: 2 s for the monitor and trends,
 # 5 s for the archives.
 MONITOR_TRIGGER = {"processingTime": "2 seconds"}
 ARCHIVE_TRIGGER = {"processingTime": "5 seconds"}
 
-# Watermark delay for jobs whose window counts must include late posts.
-LATE_POSTS_DELAY = "30 minutes"
+# Length of the panes that sliding hashtag windows are made of.
+SLIDE_S = 2
 
+# Label counts have windows of 10 s and 30 s.
+LABEL_PANE_S = 10
 
 # State partitions for label counts. Their keys are (window, label): a few
 # open windows times three labels, whatever the input volume, and rows are
@@ -100,47 +105,61 @@ def _count_writer(out: str):
     return write
 
 
-def start_sentiment_monitor(posts: DataFrame, lexicon: Lexicon, terms: list[str], out: str,
-                            checkpoint: str, trigger: dict = MONITOR_TRIGGER,
-                            delay: str = LATE_POSTS_DELAY) -> list[StreamingQuery]:
-    """Label tracked English posts; keep 10 s and 30 s window label counts.
+def start_sentiment_monitor(posts: DataFrame, lexicon: Lexicon | LexiconTable, terms: list[str], out: str,
+                            checkpoint: str, trigger: dict = MONITOR_TRIGGER) -> StreamingQuery:
+    """Label tracked English posts and add up their labels.
 
-    Outputs below ``out``: ``labelled/rows`` (post_id, text, label) and
-    ``labelled/lines`` ('(text,label)'); ``counts_10s`` and ``counts_30s``, each
-    with ``rows`` (window_start, window_end, label, n) and ``lines``
-    ('(label,count)', one folder per window end).
+    Each post is scored once, for all outputs below ``out``: ``labelled/rows`` (post_id, text, label),
+    ``labelled/lines`` ('(text,label)') and the panes that ``report_label_counts`` reads. A batch that
+    fails between two outputs runs again and replaces all of them.
     """
-    kept = P.keyword_track(P.filter_language(posts, "en"), terms)
-    labelled = scoring.with_lenient_label(kept, lexicon).select(
-        "post_id", "created_at", "text", "label"
-    )
+    kept = P.keyword_track(P.filter_language(posts, "en"), terms).select("post_id", "created_at", "text")
 
-    def write_labelled(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.select("post_id", "text", "label"), f"{out}/labelled/rows", batch_id)
-        lines = batch.select(
-            render.pair(F.col("text"), F.col("label")).alias("line"),
-            sinks.batch_ms("created_at", 2).alias("batch_ms"),
-        )
-        sinks.write_lines(lines, "line", f"{out}/labelled/lines", batch_id, ["batch_ms"])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        labelled = scoring.with_lenient_label(batch, lexicon).persist()
+        try:
+            sinks.write_batch(labelled.select("post_id", "text", "label"), f"{out}/labelled/rows", batch_id)
+            lines = labelled.select(
+                render.pair(F.col("text"), F.col("label")).alias("line"),
+                sinks.batch_ms("created_at", 2).alias("batch_ms"),
+            )
+            sinks.write_lines(lines, "line", f"{out}/labelled/lines", batch_id, ["batch_ms"])
+            panes.add_panes(labelled, "label", LABEL_PANE_S, f"{out}/labels", batch_id)
+        finally:
+            labelled.unpersist()
+
+    return _start(kept, "sentiment_monitor", checkpoint, trigger, write)
+
+
+def report_label_counts(spark: SparkSession, out: str, until: dt.datetime | None = None) -> None:
+    """Write the monitor's label counts of 10 s and 30 s windows that end by ``until``, each once.
+
+    Outputs below ``out``: ``counts_10s`` and ``counts_30s``, each with ``rows`` (window_start,
+    window_end, label, n) and ``lines`` ('(label,count)', one folder per window end). Without
+    ``until``, all windows with posts are complete.
+    """
+    stored = panes.stored_panes(spark, f"{out}/labels", "label")
+
+    def write(after_us: int | None, until_us: int, number: int) -> None:
+        for size_s in (10, 30):
+            counts = panes.window_counts(stored, "label", size_s, size_s, after_us, until_us)
+            sinks.each_batch(_count_writer(f"{out}/counts_{size_s}s"))(counts, number)
 
-    return [
-        _start(labelled, "labelled", checkpoint, trigger, sinks.each_batch(write_labelled)),
-        _start(windowed_label_counts(labelled, 10, delay), "counts_10s", checkpoint, trigger,
-               sinks.each_batch(_count_writer(f"{out}/counts_10s")), state_partitions=LABEL_STATE_PARTITIONS),
-        _start(windowed_label_counts(labelled, 30, delay), "counts_30s", checkpoint, trigger,
-               sinks.each_batch(_count_writer(f"{out}/counts_30s")), state_partitions=LABEL_STATE_PARTITIONS),
-    ]
+    panes.report_once(spark, f"{out}/labels", until, 30, write)
 
 
-def start_label_counts_10s(posts: DataFrame, lexicon: Lexicon, out: str, checkpoint: str,
+def start_label_counts_10s(posts: DataFrame, lexicon: Lexicon | LexiconTable, out: str, checkpoint: str,
                            trigger: dict = MONITOR_TRIGGER, delay: str = "5 seconds") -> StreamingQuery:
     """English label counts per 10 s window behind a short watermark.
 
     Posts later than ``delay`` behind the newest post are dropped; each closed
     window is appended once to a Parquet table at ``out``.
     """
-    labelled = scoring.with_lenient_label(P.filter_language(posts, "en"), lexicon)
-    counts = windowed_label_counts(labelled, 10, delay)
+    english = P.filter_language(posts, "en")
+    if isinstance(lexicon, LexiconTable):
+        write = _closing_label_counts(lexicon, out, f"{checkpoint}/label_panes", delay)
+        return _start(english, "label_counts_10s", checkpoint, trigger, write)
+    counts = windowed_label_counts(scoring.with_lenient_label(english, lexicon), 10, delay)
     return (
         counts.writeStream.queryName("label_counts_10s").outputMode("append")
         .format("parquet").option("path", out)
@@ -149,6 +168,28 @@ def start_label_counts_10s(posts: DataFrame, lexicon: Lexicon, out: str, checkpo
     )
 
 
+def _closing_label_counts(lexicon: LexiconTable, out: str, state: str, delay: str):
+    """Counts behind a watermark for word lists kept as a table, which streaming plans can't join.
+
+    The watermark after each batch is kept beside the panes: the newest post's time less ``delay``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, closed = batch.sparkSession, f"{state}/closed/{sinks.BATCH_ID}="
+        after = spark.read.parquet(f"{closed}{batch_id - 1}").first()[0] if batch_id else None
+        end = F.unix_micros(F.window("created_at", "10 seconds").end)
+        labelled = scoring.with_lenient_label(batch.select("created_at", "text"), lexicon)
+        panes.add_panes(labelled if after is None else labelled.where(end > after), "label", 10, state, batch_id)
+        newest = batch.agg(F.unix_micros(F.max("created_at") - F.expr(f"INTERVAL {delay}"))).first()[0]
+        until = max((x for x in (after, newest) if x is not None), default=0)
+        stored = panes.stored_panes(spark, state, "label")
+        sinks.write_batch(panes.window_counts(stored, "label", 10, 10, after, until), out, batch_id)
+        spark.createDataFrame([(until,)], "until_us BIGINT").coalesce(1).write.mode("overwrite").parquet(
+            f"{closed}{batch_id}")
+
+    return sinks.each_batch(write)
+
+
 def start_label_counts_processing_time(posts: DataFrame, lexicon: Lexicon | LexiconTable, out: str, checkpoint: str,
                                        trigger: dict = MONITOR_TRIGGER) -> StreamingQuery:
     """Label counts of English posts per 10 s window of the time each post is processed.
@@ -170,81 +211,81 @@ def total_label_counts(written: DataFrame) -> DataFrame:
     return written.groupBy("window_start", "window_end", "label").agg(F.sum("n").alias("n"))
 
 
-def sliding_tag_counts(tags: DataFrame, size_s: int, slide_s: int, delay: str) -> DataFrame:
-    counted = (
-        tags.withWatermark("created_at", delay)
-        .groupBy(F.window("created_at", f"{size_s} seconds", f"{slide_s} seconds"), "tag")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return counted.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "tag", "n"
-    )
+def trend_report(counts: DataFrame, span_s: int, k: int = 10) -> DataFrame:
+    """Header row (rank 0, distinct tag total) plus the top-k tag rows per window.
+
+    Both come from one pass over each window's counts: its first tag also brings the header.
+    """
+    window = Window.partitionBy("window_start", "window_end")
+    ranked = counts.select("*", F.row_number().over(window.orderBy(F.col("n").desc(), F.col("tag").asc())).alias("rank"),
+                           F.count(F.lit(1)).over(window).alias("total")).where(F.col("rank") <= k)
+    row = F.struct("rank", "tag", "n", F.format_string("%s (%d tweets)", F.col("tag"), F.col("n")).alias("line"))
+    header = F.struct(
+        F.lit(0).alias("rank"), F.lit(None).cast("string").alias("tag"), F.col("total").alias("n"),
+        F.format_string(f"Popular topics in last {span_s} seconds (%d total):", F.col("total")).alias("line"))
+    rows = F.when(F.col("rank") == 1, F.array(header, row)).otherwise(F.array(row))
+    return ranked.select("window_start", "window_end", F.inline(rows)).select(
+        F.lit(span_s).alias("span_seconds"), "window_start", "window_end", "rank", "tag", "n", "line")
+
+
+def _start_tag_panes(posts: DataFrame, name: str, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    tags = scoring.explode_hashtags(posts, "created_at")
+    return _start(tags, name, checkpoint, trigger,
+                  lambda batch, batch_id: panes.add_panes(batch, "tag", SLIDE_S, f"{out}/tags", batch_id))
+
+
+def start_trending_tags(posts: DataFrame, terms: list[str], out: str, checkpoint: str,
+                        trigger: dict = MONITOR_TRIGGER) -> StreamingQuery:
+    """Add up the hashtags of tracked posts for ``report_trending_tags``."""
+    return _start_tag_panes(P.keyword_track(posts, terms), "trending_tags", out, checkpoint, trigger)
 
 
-def rank_closed_windows(counts: DataFrame, k: int) -> DataFrame:
-    """Rank a batch of closed windows: count descending, then tag ascending.
+def report_trending_tags(spark: SparkSession, out: str, until: dt.datetime | None = None,
+                         spans: tuple[int, ...] = (60, 10), k: int = 10) -> None:
+    """Write the top hashtags of every sliding window that ends by ``until``, each window once.
 
-    In append mode every (window, tag) count of a window arrives in the same
-    micro-batch, so ranking inside the batch sees the whole window.
+    Each span in seconds has ``report_<span>/rows`` and ``report_<span>/lines`` (one folder per
+    window end) below ``out``. Without ``until``, all windows with posts are complete.
     """
-    w = Window.partitionBy("window_start").orderBy(F.col("n").desc(), F.col("tag").asc())
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    stored = panes.stored_panes(spark, f"{out}/tags", "tag")
 
+    def write(after_us: int | None, until_us: int, number: int) -> None:
+        for span in spans:
+            counts = panes.window_counts(stored, "tag", span, SLIDE_S, after_us, until_us)
+            sinks.each_batch(_report_writer(f"{out}/report_{span}"))(trend_report(counts, span, k), number)
 
-def trend_report(counts: DataFrame, span_s: int, k: int = 10) -> DataFrame:
-    """Header row (rank 0, distinct tag total) plus the top-k tag rows per window."""
-    top = rank_closed_windows(counts, k).select(
-        F.lit(span_s).alias("span_seconds"), "window_start", "window_end", "rank", "tag", "n",
-        F.format_string("%s (%d tweets)", F.col("tag"), F.col("n")).alias("line"),
-    )
-    headers = counts.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(span_s).alias("span_seconds"), "window_start", "window_end",
-        F.lit(0).alias("rank"), F.lit(None).cast("string").alias("tag"), "n",
-        F.format_string(f"Popular topics in last {span_s} seconds (%d total):", F.col("n")).alias("line"),
-    )
-    return headers.unionByName(top)
+    panes.report_once(spark, f"{out}/tags", until, max(spans), write)
 
 
-def start_trending_tags(posts: DataFrame, terms: list[str], out: str, checkpoint: str,
-                        trigger: dict = MONITOR_TRIGGER, delay: str = LATE_POSTS_DELAY,
-                        spans: tuple[int, ...] = (60, 10), k: int = 10) -> list[StreamingQuery]:
-    """Top hashtags of tracked posts per sliding window, reported once per window.
+def _report_writer(out: str):
+    def write(report: DataFrame, number: int) -> None:
+        sinks.write_batch(report, f"{out}/rows", number)
+        lines = report.repartition("window_end").sortWithinPartitions("window_end", "rank").select(
+            "line", F.unix_millis("window_end").alias("window_end_ms"))
+        sinks.write_lines(lines, "line", f"{out}/lines", number, ["window_end_ms"])
 
-    One query per window span; each writes ``report_<span>/rows`` and
-    ``report_<span>/lines`` (one folder per window end).
-    """
-    tags = scoring.explode_hashtags(P.keyword_track(posts, terms), "created_at")
-    queries = []
-    for span in spans:
-        name = f"report_{span}"
-
-        def write(batch: DataFrame, batch_id: int, span=span, name=name) -> None:
-            report = trend_report(batch, span, k).persist()
-            sinks.write_batch(report, f"{out}/{name}/rows", batch_id)
-            lines = report.orderBy("window_start", "rank").select(
-                "line", F.unix_millis("window_end").alias("window_end_ms")
-            )
-            sinks.write_lines(lines, "line", f"{out}/{name}/lines", batch_id, ["window_end_ms"])
-            report.unpersist()
+    return write
 
-        counts = sliding_tag_counts(tags, span, 2, delay)
-        queries.append(_start(counts, name, checkpoint, trigger, write))
-    return queries
 
+def start_top_tags(posts: DataFrame, out: str, checkpoint: str, trigger: dict = MONITOR_TRIGGER) -> StreamingQuery:
+    """Add up the hashtags of all posts for ``report_top_tags``."""
+    return _start_tag_panes(posts, "top_tags", out, checkpoint, trigger)
 
-def start_top_tags(posts: DataFrame, out: str, checkpoint: str, trigger: dict = MONITOR_TRIGGER,
-                   delay: str = LATE_POSTS_DELAY, size_s: int = 60, k: int = 10) -> StreamingQuery:
-    """Top-k hashtags per sliding window, each window ranked once after it closes."""
-    tags = scoring.explode_hashtags(posts, "created_at")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_closed_windows(batch, k).select("window_start", "window_end", "rank", "tag", "n")
-        sinks.write_batch(ranked, out, batch_id)
+def report_top_tags(spark: SparkSession, out: str, until: dt.datetime | None = None, size_s: int = 60,
+                    k: int = 10) -> None:
+    """Write the top-k hashtags of every sliding window that ends by ``until`` to ``out/ranked``, each once."""
+    stored = panes.stored_panes(spark, f"{out}/tags", "tag")
 
-    return _start(sliding_tag_counts(tags, size_s, 2, delay), "top_tags", checkpoint, trigger, write)
+    def write(after_us: int | None, until_us: int, number: int) -> None:
+        counts = panes.window_counts(stored, "tag", size_s, SLIDE_S, after_us, until_us)
+        ranked = ranking.top_k_per_group(counts, "window_start", [F.col("n").desc(), F.col("tag").asc()], k)
+        sinks.write_batch(ranked.select("window_start", "window_end", "rank", "tag", "n"), f"{out}/ranked", number)
 
+    panes.report_once(spark, f"{out}/tags", until, size_s, write)
 
-def scored_lines(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+
+def scored_lines(posts: DataFrame, lexicon: Lexicon | LexiconTable) -> DataFrame:
     """Non-neutral strict scores as readable lines: post_id, created_at, score, line."""
     scored = computed_once(scoring.with_strict(posts, lexicon))
     kept = scored.where((F.size("strict_tokens") > 0) & (F.col("score") != 0))
@@ -263,29 +304,30 @@ def _archive_writer(out: str, line: str, columns: list[str]):
     return sinks.each_batch(write)
 
 
-def start_scored_archive(posts: DataFrame, lexicon: Lexicon, terms: list[str], out: str,
+def start_scored_archive(posts: DataFrame, lexicon: Lexicon | LexiconTable, terms: list[str], out: str,
                          checkpoint: str, trigger: dict = ARCHIVE_TRIGGER) -> StreamingQuery:
     """Archive non-neutral strict scores of posts mentioning the archive terms.
 
     Lines go to ``out/lines``, partitioned by ``batch_ms`` (end of the post's
     5 s created_at interval); rows (post_id, score, line) to ``out/rows``.
     """
-    lines = scored_lines(P.keyword_track(posts, terms), lexicon)
-    return _start(lines, "scored_archive", checkpoint, trigger,
-                  _archive_writer(out, "line", ["post_id", "score", "line"]))
+    archive = _archive_writer(out, "line", ["post_id", "score", "line"])
+    return _start(P.keyword_track(posts, terms), "scored_archive", checkpoint, trigger,
+                  lambda batch, batch_id: archive(scored_lines(batch, lexicon), batch_id))
 
 
-def start_scored_preview(posts: DataFrame, lexicon: Lexicon, out: str, checkpoint: str,
+def start_scored_preview(posts: DataFrame, lexicon: Lexicon | LexiconTable, out: str, checkpoint: str,
                          trigger: dict = ARCHIVE_TRIGGER, rows_shown: int = 10) -> StreamingQuery:
     """Show the first lines of each batch on the console, untruncated; keep all rows."""
-    lines = scored_lines(posts, lexicon)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(lines: DataFrame, batch_id: int) -> None:
         print(f"-------- batch {batch_id} --------")
-        batch.select("line").show(rows_shown, truncate=False)
-        sinks.write_batch(batch.select("post_id", "score", "line"), out, batch_id)
+        lines.select("line").show(rows_shown, truncate=False)
+        sinks.write_batch(lines.select("post_id", "score", "line"), out, batch_id)
 
-    return _start(lines, "scored_preview", checkpoint, trigger, sinks.each_batch(write))
+    show = sinks.each_batch(write)
+    return _start(posts, "scored_preview", checkpoint, trigger,
+                  lambda batch, batch_id: show(scored_lines(batch, lexicon), batch_id))
 
 
 def start_language_archive(posts: DataFrame, terms: list[str], out: str, checkpoint: str,

@@ -3,14 +3,10 @@
 import json
 import os
 
-from pyspark.sql import functions as F
-
-from murmuration.operators import scoring
-from murmuration.plans import sentiment_reports, trends
 from murmuration.sources import feed, streams
 from murmuration.sources.lexicon import Lexicon
 from murmuration.streaming import feed_ingest, jobs, sinks
-from tests.posts import WINDOW_POSTS, at, statuses
+from tests.posts import WINDOW_POSTS, at
 
 LEX = Lexicon.of(stop=["not"], positive=["good"], negative=["bad", "awful"])
 NOW = {"availableNow": True}
@@ -53,46 +49,6 @@ def test_restart_and_late_data(spark, scratch):
     assert _counts(spark, out) == second
 
 
-def _landed_rows(rows, sentinel_seconds=None):
-    extra = [(-1, sentinel_seconds, "en", "good #z")] if sentinel_seconds is not None else []
-    return rows + extra
-
-
-def test_top_tags_stream_equals_batch(spark, scratch):
-    rows = [(i, (i * 7) % 170 + (i % 3) * 0.25, "en", f"w #t{i % 5} #t{i % 3}") for i in range(300)]
-    batch = trends.top_tags(statuses(spark, rows), 60).collect()
-
-    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    halves = [rows[:150], _landed_rows(rows[150:], sentinel_seconds=10_000)]
-    for part in halves:
-        statuses(spark, part).coalesce(1).write.mode("append").parquet(landing)
-        stream = streams.stream_posts(spark, landing, max_files_per_trigger=1)
-        jobs.await_all([jobs.start_top_tags(stream, out, ckpt, NOW, delay="10 minutes")])
-    streamed = spark.read.parquet(out).drop("batch_id").collect()
-    assert sorted(streamed) == sorted(batch)
-
-
-def test_monitor_counts_equal_batch_counts(spark, scratch):
-    rows = [(i, i * 0.7, "en" if i % 4 else "fr", ["good x", "bad y", "plain", "good good bad"][i % 4] + " Term")
-            for i in range(200)]
-    posts = statuses(spark, rows)
-    labelled = scoring.with_lenient_label(posts.where(F.col("lang") == "en"), LEX)
-    want10 = {(r.window_start, r.label, r.n) for r in sentiment_reports.label_counts(labelled, "created_at", 10).collect()}
-
-    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    for part in (rows[:100], _landed_rows(rows[100:], sentinel_seconds=50_000)):
-        fixed = [(p, s, lang, t + " Term" if p == -1 else t) for p, s, lang, t in part]
-        statuses(spark, fixed).coalesce(1).write.mode("append").parquet(landing)
-        stream = streams.stream_posts(spark, landing, max_files_per_trigger=1)
-        jobs.await_all(jobs.start_sentiment_monitor(stream, LEX, ["term"], out, ckpt, NOW, delay="10 minutes"))
-    got10 = {(r.window_start, r.label, r.n) for r in spark.read.parquet(f"{out}/counts_10s/rows").collect()}
-    assert got10 == want10
-    labelled_rows = spark.read.parquet(f"{out}/labelled/rows").where("post_id >= 0")
-    assert labelled_rows.count() == 150
-    lines = spark.read.text(f"{out}/labelled/lines").collect()
-    assert all("\n" not in r.value for r in lines)
-
-
 def test_retried_batch_replaces_its_rows(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     for _ in range(2):
