@@ -2,8 +2,9 @@
 
 Documents with the same shingles are one set. Shingles are ordered by how often the corpus
 holds them, and an index lists, per shingle, the sets that have it among their first few:
-two similar sets always meet in such a list. Entries carry the size of their set and a bitmap
-of it; pairs whose sizes or bitmaps show that they differ too much are skipped.
+two similar sets always meet in such a list. Entries carry the shingle's place in their set, the
+set's size and a bitmap of it. Pairs are skipped if sizes or bitmaps show that they differ too much,
+or if too few shingles follow the common one: the first that two similar sets share has enough.
 
 Where lists are long, answers are reused instead of comparing all their members. Each round
 compares a list's sets with a few leaders. Sets similar to one join its group and take over its
@@ -116,7 +117,7 @@ def _frequencies(source: DataFrame, words: int) -> np.ndarray:
 
 
 def _index_lists(source: DataFrame, words: int, percent: int) -> DataFrame:
-    """Entries of the index: ``token``, ``set_id``, its ``size``; lists of one set are left out."""
+    """Entries of the index: ``token``, ``set_id``, its ``size`` and the token's ``place``; lists of one set are left out."""
     spark = source.sparkSession
     frequency = spark.sparkContext.broadcast(np.minimum(_frequencies(source, words), 2**31 - 1).astype(np.int32))
 
@@ -132,13 +133,14 @@ def _index_lists(source: DataFrame, words: int, percent: int) -> DataFrame:
         first = np.searchsorted(row, np.arange(len(size)))
         place = np.arange(len(row)) - first[row]
         needed = size - -(-size * percent // 100) + 1
-        values = values[order][place < needed[row]]
-        row = row[place < needed[row]]
-        return values, signature[row], size[row].astype(np.int64)
+        early = place < needed[row]
+        values, row, place = values[order][early], row[early], place[early]
+        return values, signature[row], size[row].astype(np.int64) << 32 | place
 
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = shared_values(source, first_tokens, buckets)
-    return found.select(F.col("key_id").alias("set_id"), F.col("key_text").alias("size"),
+    return found.select(F.col("key_id").alias("set_id"), F.shiftright("key_text", 32).alias("size"),
+                        F.col("key_text").bitwiseAND(F.lit(2**32 - 1)).alias("place"),
                         F.explode(F.array_distinct("anchors")).alias("token"))
 
 
@@ -223,9 +225,11 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
         last = turn > 0 and (left <= PAIRS_PER_ENTRY * n_entries or not fruitful)
         if last:
             mixed = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-            other = grouped.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "bitmap", "root")])
+            other = grouped.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "place", "bitmap", "root")])
+            following = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
             pairs = grouped.join(mixed.select("token"), "token").join(other, "token").where(
                 (F.col("set_id") < F.col("set_id_b")) & (F.col("root") != F.col("root_b"))
+                & ((100 + percent) * following >= percent * (F.col("size") + F.col("size_b")))
                 & _fitting("{}", "{}_b", percent)).select("set_id", F.col("set_id_b").alias("other"))
         else:
             part = F.pmod(F.xxhash64("set_id"), F.lit(LEADERS if turn else 1))
