@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.functions import sentiment, text
-from murmuration.operators.lexicon_join import score_by_join
+from murmuration.operators.lexicon_join import polarity_table, score_by_join
 from murmuration.operators.rows import explode_kept
 from murmuration.sources.lexicon import Lexicon, LexiconTable
 
@@ -99,6 +99,15 @@ def with_tally(posts: DataFrame, lexicon: Lists) -> DataFrame:
     ).drop("_tally")
 
 
+def with_word_polarity(words: DataFrame, lexicon: Lists) -> DataFrame:
+    """Adds the ``polarity`` of each row's ``word``."""
+    if isinstance(lexicon, LexiconTable):
+        listed = polarity_table(lexicon.entries).select("word", "polarity")
+        return words.join(listed, "word", "left").withColumn("polarity", F.coalesce("polarity", F.lit(0)))
+    return words.withColumn(
+        "polarity", sentiment.polarity(F.col("word"), lexicon.sorted("positive"), lexicon.sorted("negative")))
+
+
 def with_hashtags(posts: DataFrame, column: str = "tags") -> DataFrame:
     return posts.withColumn(column, text.hashtags(text.tokenize(F.col("text"))))
 

@@ -11,11 +11,13 @@ hot key over many shuffle partitions, where grouping by key alone would not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions.windows import MICROS, bounds, floor_to, gapped_end_us, micros
 
+DAY = 86_400 * MICROS
+
 
 def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -85,9 +87,35 @@ def gapped_counts(df: DataFrame, ts: str, keys, size_s: int, every_s: int,
     return counted.select(*bounds(start, size_s), *keys, count_col)
 
 
-def distinct_per_window(counts: DataFrame, key: str, out_col: str) -> DataFrame:
-    """Number of distinct keys per window from a per-(window, key) count table."""
-    return counts.groupBy("window_start", "window_end").agg(F.count(F.col(key)).alias(out_col))
+def sliding_distinct(df: DataFrame, ts: str, key: str, size_s: int, slide_s: int, out_col: str) -> DataFrame:
+    """Number of distinct keys in each sliding window that has any.
+
+    A key counts in an unbroken row of windows around each stretch of its panes. It adds one where
+    that row begins and takes one away after its end; running sums over window starts give the
+    totals. Only these changes are shuffled, not a row for each key and window.
+    """
+    size, slide = size_s * MICROS, slide_s * MICROS
+    pane = floor_to(micros(F.col(ts)), slide)
+    panes = df.select(pane.alias("pane_us"), key).distinct()
+    by_key = Window.partitionBy(key).orderBy("pane_us")
+    nearby = panes.select("pane_us", F.lag("pane_us").over(by_key).alias("before"), F.lead("pane_us").over(by_key).alias("after"))
+    begins = F.coalesce(F.col("pane_us") - F.col("before") > size, F.lit(True))
+    ends = F.coalesce(F.col("after") - F.col("pane_us") > size, F.lit(True))
+    changes = F.array_compact(F.array(
+        F.when(begins, F.struct((F.col("pane_us") - size + slide).alias("start"), F.lit(1).alias("change"))),
+        F.when(ends, F.struct((F.col("pane_us") + slide).alias("start"), F.lit(-1).alias("change")))))
+    changed = nearby.where(begins | ends).select(F.inline(changes)).groupBy("start").agg(F.sum("change").alias("change"))
+
+    # Sums run within days; a small table carries them from day to day.
+    changed = changed.withColumn("day", floor_to(F.col("start"), DAY))
+    in_day, all_days = Window.partitionBy("day").orderBy("start"), Window.orderBy("day")
+    days = changed.groupBy("day").agg(F.sum("change").alias("change"), F.min("start").alias("first")).select(
+        "day", (F.sum("change").over(all_days) - F.col("change")).alias("carried"), F.lead("first").over(all_days).alias("next_day"))
+    totals = changed.select("day", "start", F.sum("change").over(in_day).alias("total"), F.lead("start").over(in_day).alias("next"))
+    totals = totals.join(days, "day").withColumn("total", F.col("total") + F.col("carried")).where("total > 0")
+    starts = F.sequence("start", F.coalesce("next", "next_day") - slide, F.lit(slide))
+    windows = totals.select(F.explode(starts).alias("start"), F.col("total").cast("long").alias(out_col))
+    return windows.select(*bounds(F.col("start"), size_s), out_col)
 
 
 def tumbling_agg(df: DataFrame, ts: str, keys, size_s: int, *aggs: Column) -> DataFrame:

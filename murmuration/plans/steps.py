@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.functions import render, sentiment, text
+from murmuration.functions import render, text
 from murmuration.operators import ranking, scoring
 from murmuration.operators.posts import project_text as _project_text
 from murmuration.operators.rows import computed_once, posexplode_kept
@@ -68,9 +68,8 @@ def tokens_drop_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 def stopword_remove(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-cased a-z tokens without stop words: the strict tokens, step by step."""
-    lex = common.lexicon(spark, folder)
-    strict = text.remove_stopwords(text.tokens_alphabetic(text.tokens_lowercase("tokens")), lex.sorted("stop"))
-    return _tokens(spark, folder).select("post_id", strict.alias("tokens"))
+    posts = common.statuses(spark, folder, ["post_id", "text"], spread_out=True)
+    return scoring.with_strict_tokens(posts, common.lexicon(spark, folder), "tokens").select("post_id", "tokens")
 
 
 def word_polarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,10 +77,7 @@ def word_polarity(spark: SparkSession, folder: str) -> DataFrame:
     lex = common.lexicon(spark, folder)
     posts = scoring.with_strict_tokens(common.statuses(spark, folder, ["post_id", "text"], spread_out=True), lex)
     words = posexplode_kept(posts, F.col("strict_tokens"), "position", "word", "post_id")
-    return words.select(
-        "post_id", "position", "word",
-        sentiment.polarity(F.col("word"), lex.sorted("positive"), lex.sorted("negative")).alias("polarity"),
-    )
+    return scoring.with_word_polarity(words, lex).select("post_id", "position", "word", "polarity")
 
 
 def sentiment_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from murmuration.operators import approx, ranking, scoring
 from murmuration.operators.window_counts import (
-    distinct_per_window,
     gapped_counts,
     sliding_counts,
+    sliding_distinct,
 )
 from murmuration.plans import common
 from murmuration.plans.sql_rules import TOKENS_EXPR
@@ -61,8 +61,7 @@ def tag_counts_gapped(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_distinct_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct hashtags per 60 s window sliding every 2 s."""
-    counts = tag_counts(_posts(spark, folder), 60)
-    return distinct_per_window(counts, "tag", "distinct_tags")
+    return sliding_distinct(tag_occurrences(_posts(spark, folder)), "created_at", "tag", 60, SLIDE_S, "distinct_tags")
 
 
 def top_tags_60s(spark: SparkSession, folder: str) -> DataFrame:

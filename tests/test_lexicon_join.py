@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from murmuration.operators import scoring
 from murmuration.operators.lexicon_join import score_by_join
-from murmuration.plans import common
+from murmuration.plans import common, steps
 from murmuration.sources import lexicon as lexicon_source
-from tests.frames import assert_same, duck
+from tests.frames import assert_same, duck, spark_rows
 from tests.test_reference_sql import CASES
 from tests.test_text import LEX, VECTORS
 
@@ -32,6 +32,7 @@ def test_join_scoring_equals_inline(spark):
 TABLE_PATH_JOBS = [
     "strict_tokens", "lenient_tokens", "strict_scores", "sentiment_tally", "lenient_labels",
     "label_counts_10s", "author_sentiment", "lexicon_word_hits", "out_of_lexicon_words", "tag_sentiment",
+    "stopword_remove",
 ]
 
 
@@ -45,3 +46,10 @@ def test_jobs_with_lists_kept_as_a_table(spark, data_dir, monkeypatch, name):
     assert isinstance(common.lexicon(spark, folder), lexicon_source.LexiconTable)
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_word_polarity_with_lists_kept_as_a_table(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    want = spark_rows(steps.word_polarity(spark, folder))
+    monkeypatch.setattr(common, "load_lexicon", lambda lines: lexicon_source.load_lexicon(lines, max_entries=10))
+    assert spark_rows(steps.word_polarity(spark, folder)) == want
