@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -118,13 +119,19 @@ def start_sentiment_monitor(posts: DataFrame, lexicon: Lexicon | LexiconTable, t
     def write(batch: DataFrame, batch_id: int) -> None:
         labelled = scoring.with_lenient_label(batch, lexicon).persist()
         try:
-            sinks.write_batch(labelled.select("post_id", "text", "label"), f"{out}/labelled/rows", batch_id)
             lines = labelled.select(
                 render.pair(F.col("text"), F.col("label")).alias("line"),
                 sinks.batch_ms("created_at", 2).alias("batch_ms"),
             )
-            sinks.write_lines(lines, "line", f"{out}/labelled/lines", batch_id, ["batch_ms"])
-            panes.add_panes(labelled, "label", LABEL_PANE_S, f"{out}/labels", batch_id)
+            rows = labelled.select("post_id", "text", "label")
+            with ThreadPoolExecutor(3) as pool:  # small batches spend most of their time on committing files
+                outputs = [
+                    pool.submit(sinks.write_batch, rows, f"{out}/labelled/rows", batch_id),
+                    pool.submit(sinks.write_lines, lines, "line", f"{out}/labelled/lines", batch_id, ["batch_ms"]),
+                    pool.submit(panes.add_panes, labelled, "label", LABEL_PANE_S, f"{out}/labels", batch_id),
+                ]
+            for output in outputs:
+                output.result()
         finally:
             labelled.unpersist()
 
