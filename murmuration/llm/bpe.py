@@ -1,9 +1,13 @@
 """Byte-level BPE encoding and decoding with SQL in each partition.
 
 Texts are split into pieces by a pattern. For pieces not met before in the Python worker, a
-recursive DuckDB query holds one row per token and place, joins neighbours with the merge
-table, and contracts each piece's lowest-ranked pair until no pair is left. Decoding joins
-ids with the vocabulary and strings the bytes together in order.
+recursive DuckDB query joins neighbouring tokens with the merge table and contracts each
+piece's leftmost pair of the lowest rank until no pair is left. Decoding looks up every id in
+the vocabulary and strings the bytes together in order.
+
+The query takes as many steps as its longest piece has merges, and each step reads the whole
+piece. Pieces of over ``LONG_PIECE`` bytes (encoded images, sequences) would take quadratic
+time, so a heap of pairs contracts them in the same order.
 """
 
 from __future__ import annotations
@@ -11,10 +15,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
@@ -25,37 +31,34 @@ from murmuration.llm.token_counts import SPLIT_PATTERN, read_ranks
 # Pieces remembered per worker, about 200 bytes each; beyond it the memory starts afresh.
 REMEMBERED_PIECES = 1_000_000
 
-# All places of the lowest rank are contracted at once, the left one first where two
-# overlap. That equals contracting one after the other: a pair that forms around a new
-# token always has a higher rank than the token. In a run of such places every second
-# token is absorbed by the one before it.
+LONG_PIECE = 256
+
+# ``best`` holds a rank in its upper half and a place in its lower half, so the smallest one is
+# the leftmost pair of the lowest rank.
 MERGE_SQL = """
 WITH RECURSIVE states AS (
-    SELECT piece, place, token, false AS done FROM symbols
+    SELECT piece, ids, false AS done FROM symbols
     UNION ALL
-    SELECT piece, place, CASE WHEN rank = best THEN rank ELSE token END, best IS NULL
-    FROM (
-        SELECT *, coalesce((number - 1 - max(CASE WHEN rank = best THEN 0 ELSE number END) OVER (
-            PARTITION BY piece ORDER BY number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) % 2 = 1, false) AS absorbed
-        FROM (
-            SELECT pairs.*, merges.rank, min(merges.rank) OVER (PARTITION BY piece) AS best
-            FROM (
-                SELECT piece, place, token, lead(token) OVER byplace AS following, row_number() OVER byplace AS number
-                FROM states WHERE NOT done WINDOW byplace AS (PARTITION BY piece ORDER BY place)
-            ) pairs LEFT JOIN merges ON merges.first = pairs.token AND merges.second = pairs.following
-        )
-    ) WHERE NOT absorbed
+    SELECT piece, CASE WHEN best IS NULL THEN ids
+                  ELSE ids[:(best & 4294967295) - 1] || [(best >> 32)::INTEGER] || ids[(best & 4294967295) + 2:] END,
+           best IS NULL
+    FROM (SELECT piece, ids FROM states WHERE NOT done) LEFT JOIN (
+        SELECT piece, min((rank::BIGINT << 32) | place) AS best
+        FROM (SELECT piece, unnest(ids) AS token, unnest(ids[2:]) AS following, generate_subscripts(ids, 1) AS place
+              FROM states WHERE NOT done)
+        JOIN merges ON pair = (token::BIGINT << 32) | following GROUP BY piece
+    ) USING (piece)
 )
-SELECT piece, list(token ORDER BY place) AS ids FROM states WHERE done GROUP BY piece
+SELECT piece, ids FROM states WHERE done
 """
 
 # Bytes travel as characters of the same code, since text aggregates need text.
 DECODE_SQL = """
-SELECT text, string_agg(bytes, '' ORDER BY place) AS decoded
-FROM (SELECT text, unnest(ids) AS token, unnest(range(len(ids))) AS place FROM encoded)
-JOIN vocabulary USING (token) GROUP BY text
+SELECT coalesce(list_aggregate(list_select(getvariable('vocabulary'), places), 'string_agg', ''), '') FROM encoded
 """
 
+IDS_DIGEST_SQL = "SELECT sha256(coalesce(array_to_string(ids, ','), '')) FROM encoded"
+
 
 def merge_table(ranks: dict[bytes, int]) -> pa.Table:
     """Every pair of tokens whose bytes together are a token, with that token's rank."""
@@ -64,6 +67,33 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
     return pa.table({name: pa.array(values, pa.int32()) for name, values in zip(("first", "second", "rank"), zip(*rows))})
 
 
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> np.ndarray:
+    """The ids of one piece, in time that grows little faster than its length."""
+    # A token is known by its first byte's place; ``end`` says where it ends (0: absorbed).
+    end = list(range(1, len(piece) + 1))
+    before = list(range(-1, len(piece) - 1))
+
+    def pair(at: int) -> tuple[int, int, int] | None:
+        middle = end[at]
+        rank = ranks.get(piece[at:end[middle]]) if middle < len(piece) else None
+        return None if rank is None else (rank, at, end[middle])
+
+    pairs = [found for at in range(len(piece)) if (found := pair(at))]
+    heapify(pairs)
+    while pairs:
+        found = heappop(pairs)
+        at = found[1]
+        if not end[at] or pair(at) != found:
+            continue  # one of its tokens has changed since
+        end[end[at]], end[at] = 0, found[2]
+        if found[2] < len(piece):
+            before[found[2]] = at
+        for changed in (before[at], at):
+            if changed >= 0 and (new := pair(changed)):
+                heappush(pairs, new)
+    return np.array([ranks[piece[at:stop]] for at, stop in enumerate(end) if stop], np.int32)
+
+
 class Codec:
     """Encodes and decodes texts with one DuckDB connection."""
 
@@ -74,12 +104,14 @@ class Codec:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self.sql.register("merge_rows", merges)
-        self.sql.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
-        vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()),
-                               "bytes": [token.decode("latin-1") for token in ranks]})
-        self.sql.register("vocabulary_rows", vocabulary)
-        self.sql.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary_rows")
-        self.single = [ranks[bytes([byte])] for byte in range(256)]
+        self.sql.execute("CREATE TABLE merges AS SELECT (first::BIGINT << 32) | second AS pair, rank FROM merge_rows")
+        tokens = [""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token.decode("latin-1")
+        self.sql.register("vocabulary_rows", pa.table({"tokens": [tokens]}))
+        self.sql.execute("SET VARIABLE vocabulary = (SELECT tokens FROM vocabulary_rows)")
+        self.ranks = ranks
+        self.single = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def encode(self, batch: list[str]) -> pa.ListArray:
@@ -87,13 +119,16 @@ class Codec:
         if len(self.known) > REMEMBERED_PIECES:
             self.known = {}
         new = list(set(chain.from_iterable(pieces)).difference(self.known))
-        if new:
-            raw = [piece.encode() for piece in new]
-            symbols = pa.table({
-                "piece": pa.array([n for n, piece in enumerate(raw) for _ in piece], pa.int32()),
-                "place": pa.array([n for piece in raw for n in range(len(piece))], pa.int32()),
-                "token": pa.array([self.single[byte] for piece in raw for byte in piece], pa.int32())})
-            self.sql.register("symbols", symbols)
+        raw = [piece.encode() for piece in new]
+        self.known.update((piece, merge_long(held, self.ranks).tobytes()) for piece, held in zip(new, raw) if len(held) > LONG_PIECE)
+        short = [(piece, held) for piece, held in zip(new, raw) if len(held) <= LONG_PIECE]
+        if short:
+            new, raw = zip(*short)
+            edges = np.cumsum([0, *map(len, raw)])
+            symbols = self.single[np.frombuffer(b"".join(raw), np.uint8)]
+            self.sql.register("symbols", pa.table({
+                "piece": np.arange(len(raw), dtype=np.int32),
+                "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(symbols))}))
             merged = self.sql.sql(MERGE_SQL).to_arrow_table().combine_chunks()
             lists = merged.column("ids").combine_chunks()
             ids, ends = lists.flatten().to_numpy().tobytes(), np.cumsum(lists.value_lengths().to_numpy()) * 4
@@ -104,10 +139,14 @@ class Codec:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
     def decode(self, encoded: pa.ListArray) -> list[bytes]:
-        table = pa.table({"text": pa.array(range(len(encoded)), pa.int32()), "ids": encoded})
-        self.sql.register("encoded", table)
-        found = dict(self.sql.execute(DECODE_SQL).fetchall())
-        return [found.get(number, "").encode("latin-1") for number in range(len(encoded))]
+        places = pa.ListArray.from_arrays(encoded.offsets, pc.add(encoded.values, 1))  # lists count from 1
+        self.sql.register("encoded", pa.table({"places": places}))
+        return [text.encode("latin-1") for text, in self.sql.execute(DECODE_SQL).fetchall()]
+
+    def ids_digests(self, encoded: pa.ListArray) -> list[str]:
+        """SHA-256 of each text's ids in decimal, joined by commas."""
+        self.sql.register("encoded", pa.table({"ids": encoded}))
+        return [digest for digest, in self.sql.execute(IDS_DIGEST_SQL).fetchall()]
 
 
 @lru_cache(maxsize=1)
@@ -147,7 +186,7 @@ def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
     """Per document: token count and digests of its ids and of the bytes they decode to."""
 
     def row(chunk: texts.Chunk, codec: Codec, encoded: pa.ListArray) -> pa.RecordBatch:
-        digests = [hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest() for ids in encoded.to_pylist()]
+        digests = codec.ids_digests(encoded)
         decoded = [hashlib.sha256(text).hexdigest() for text in codec.decode(encoded)]
         return pa.RecordBatch.from_arrays(
             [chunk.rows.column("doc_id"), encoded.value_lengths().cast(pa.int64()), pa.array(digests), pa.array(decoded)],

@@ -114,6 +114,19 @@ def test_tokens_equal_the_library(documents, rows, name):
         assert row.truncated_tokens == sum(min(n, row.n_tokens) * k for n, k in lengths.items())
 
 
+def test_long_words_are_merged_in_the_same_order():
+    import tiktoken
+
+    path = token_counts.default_rank_file("byte_bpe_multi_50k.tiktoken")
+    ranks = token_counts.read_ranks(path)
+    library = tiktoken.Encoding("t", pat_str=token_counts.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec, pick = bpe.Codec(ranks, bpe.merge_table(ranks)), random.Random(2)
+    words = ["".join(pick.choices(letters, k=size)) for letters in ("a", "acgt", "ethanosiré", "日本ñ")
+             for size in (1, bpe.LONG_PIECE - 1, bpe.LONG_PIECE, bpe.LONG_PIECE + 1, 4000)]
+    assert codec.encode(words).to_pylist() == [library.encode_ordinary(word) for word in words]
+    assert codec.decode(codec.encode([*words, ""])) == [*(word.encode() for word in words), b""]
+
+
 def test_quality_statistics(documents, rows):
     found = {(r.doc_id, r.n_words, r.word_chars): r for r in quality.quality_report(documents).collect()}
     for number, text in rows:
