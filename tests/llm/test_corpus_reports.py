@@ -74,6 +74,29 @@ def test_license_places(documents, rows):
     same([tuple(r)[:6] for r in licenses.license_report(documents).collect()], plain.license_places(rows))
 
 
+def test_notices_with_changed_words(spark):
+    notice = {n.label: n.text for n in licenses.NOTICES}
+    rows = [(n, f"made up {label} file: {text.upper()}. {' '.join(m.key for m in licenses.NOTICES if m.label == label)}")
+            for n, (label, text) in enumerate(notice.items())]
+    changed = notice["zlib"].split()
+    changed[3], changed[9] = "owners", "all"  # 17 of 19 words agree
+    rows += [(100, " ".join(changed)), (101, " ".join(changed[::-1])), (102, "Licensed under CC BY-NC."),
+             (103, "accepted by the licensed plumber under the sink"), (104, None),
+             (105, notice["mit"].replace("software", "work")), (106, "the MIT license; licensed under CC0")]
+    found = {r.doc_id: (r.labels, round(r.score, 3))
+             for r in licenses.license_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(label in found[n][0].split(",") and found[n][1] == 1 for n, label in enumerate(notice))
+    assert [found[n] for n in range(100, 107)] == [
+        ("zlib", round(17 / 19, 3)), ("", 0), ("cc", 1), ("", 0), ("", 0), ("", 0), ("cc0,mit", 1)]
+
+
+def test_own_notices(spark):
+    own = [licenses.Notice("house", "for use inside the house only", "the house")]
+    documents = spark.createDataFrame([(1, "For use inside this house only: the house"), (2, "licensed under cc by")], "doc_id long, text string")
+    assert [tuple(r)[3:] for r in licenses.find_licenses(documents, own).select("key_id", "n_base", "base", "all", "score").collect()] == [
+        (["house"], 5 / 6)]
+
+
 def test_benchmark_hits(spark, documents, rows):
     items = [(1, " ".join(rows[0][1].split()[:25])), (2, rows[61][1][:400]), (3, "ONE"), (4, "two words"), (5, None),
              (6, ""), (7, "not in any text of this table"), (8, "two words")]
