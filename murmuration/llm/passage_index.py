@@ -89,8 +89,12 @@ class EarlierPassages:
 
     def units(self, chunk: texts.Chunk) -> Units:
         words = texts.spans(texts.NOT_BLANK[chunk.data], chunk.offsets)
-        hashes = texts.SpanHasher(chunk.data)(words.start, words.end)
-        return Units(words.start, words.end, words.first, texts.shingles(hashes, self.seed))
+        hasher = texts.SpanHasher(chunk.data)
+        hashes = hasher(words.start, words.end)
+        return Units(words.start, words.end, words.first, texts.shingles(hashes, self.seed), hasher)
+
+    def contents(self, units: Units, at: np.ndarray) -> np.ndarray:
+        return texts.shingles(units.hasher(units.start, units.end), self.window)[at]
 
     def repeats(self, offsets: np.ndarray, data: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         words = texts.spans(texts.NOT_BLANK[data], offsets)

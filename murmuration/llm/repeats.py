@@ -8,8 +8,11 @@ windows that share an anchor form a segment. Work is dealt out by anchor, in two
 2. The text of the other segments goes to the task of its anchor, where a matcher indexes
    them all and tells which windows are repeats.
 
-Segments that agree completely within a task are settled there and only one of them is
-sent on, so a passage with very many copies reaches a matcher once per task, not per copy.
+Segments that agree completely within a chunk of text are settled there and only one of them is
+sent on, so a passage with very many copies isn't sent once per copy.
+
+A header that very many documents share before different texts gives them all one anchor, though
+their windows differ. At such crowded anchors, only windows whose hash occurs again take part.
 """
 
 from __future__ import annotations
@@ -25,6 +28,10 @@ from pyspark.sql import functions as F
 
 from murmuration.llm import texts
 from murmuration.llm.keys import KEY
+from murmuration.llm.storage import stored
+
+# Segments at one anchor that a task matches without effort: some 15 MB of text.
+CROWDED_SEGMENTS = 20_000
 
 
 class Units(NamedTuple):
@@ -34,6 +41,7 @@ class Units(NamedTuple):
     end: np.ndarray
     first: np.ndarray
     seeds: np.ndarray
+    hasher: texts.SpanHasher  # of the chunk's bytes
 
 
 class Matcher(Protocol):
@@ -45,6 +53,9 @@ class Matcher(Protocol):
 
     def units(self, chunk: texts.Chunk) -> Units: ...
 
+    def contents(self, units: Units, at: np.ndarray) -> np.ndarray:
+        """Hashes of the windows that start at the given units."""
+
     def repeats(self, offsets: np.ndarray, data: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Window edges per segment, and a flag for each window of these segments."""
 
@@ -131,6 +142,30 @@ def _keys(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
     return tuple(chunk.rows.column(name).to_numpy() for name in KEY)
 
 
+def _listed(values: np.ndarray, row: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Flags of the values that stand in their row's list."""
+    owner = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    salt = np.uint64(texts.BASE)
+    known = texts.mix(pc.list_flatten(lists).to_numpy().view(np.uint64) + owner.astype(np.uint64) * salt)
+    return np.isin(texts.mix(values + row.astype(np.uint64) * salt), known)
+
+
+def _each_window(found: Segments) -> tuple[np.ndarray, np.ndarray]:
+    """The segment and the first unit of every window."""
+    segment = np.repeat(np.arange(len(found.row)), found.windows)
+    before = np.cumsum(found.windows) - found.windows
+    return segment, np.arange(len(segment)) + (found.start - before)[segment]
+
+
+def _runs_of(found: Segments, segment: np.ndarray, at: np.ndarray) -> Segments:
+    """Segments cut down to some of their windows."""
+    breaks = np.ones(len(at), bool)
+    breaks[1:] = (np.diff(at) != 1) | (np.diff(segment) != 0)
+    first = np.flatnonzero(breaks)
+    owner = segment[first]
+    return Segments(found.row[owner], at[first], np.diff(np.append(first, len(at))), found.anchor[owner])
+
+
 def shared_values(source: DataFrame, values: Callable[[texts.Chunk], tuple], buckets: int) -> DataFrame:
     """Per owner (``key_id``, ``key_text``): those of its values that occur elsewhere too.
 
@@ -171,6 +206,27 @@ def shared_anchors(source: DataFrame, matcher: Matcher, buckets: int) -> DataFra
     return shared_values(source.select(*KEY, "text"), anchors, buckets)
 
 
+def crowded_anchors(anchors: DataFrame, buckets: int) -> np.ndarray:
+    """Anchors with more segments than a task's fair share of all; there are fewer than ``buckets``."""
+    total = anchors.agg(F.sum(F.size("anchors"))).first()[0] or 0
+    counts = anchors.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
+    crowded = counts.where(F.col("count") > max(CROWDED_SEGMENTS, total // buckets)).collect()
+    return np.array([row.anchor for row in crowded], np.int64).view(np.uint64)
+
+
+def recurring_windows(source: DataFrame, matcher: Matcher, crowded: np.ndarray, buckets: int) -> DataFrame:
+    """Per document key: hashes of its windows at ``crowded`` anchors that stand elsewhere too."""
+
+    def contents(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        units = matcher.units(chunk)
+        found = segments(units, matcher.window, matcher.seed)
+        found = Segments(*(values[np.isin(found.anchor, crowded)] for values in found))
+        segment, at = _each_window(found)
+        return matcher.contents(units, at), *(k[found.row[segment]] for k in _keys(chunk))
+
+    return shared_values(source.select(*KEY, "text"), contents, buckets).withColumnRenamed("anchors", "recurring")
+
+
 def repeated_spans(source: DataFrame, matcher: Matcher) -> DataFrame:
     """Per document key: ``starts`` and ``lengths`` (in units) that repeated windows cover.
 
@@ -185,17 +241,20 @@ def repeated_spans(source: DataFrame, matcher: Matcher) -> DataFrame:
         for chunk in texts.chunks(batches):
             units = matcher.units(chunk)
             found = segments(units, window, matcher.seed)
-            wanted = chunk.rows.column("anchors")
-            owner = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy())
-            salt = np.uint64(texts.BASE)
-            known = texts.mix(pc.list_flatten(wanted).to_numpy().view(np.uint64) + owner.astype(np.uint64) * salt)
-            shared = np.isin(texts.mix(found.anchor + found.row.astype(np.uint64) * salt), known)
+            shared = _listed(found.anchor, found.row, chunk.rows.column("anchors"))
             found = Segments(*(values[shared] for values in found))
+            if len(crowded):
+                hot = np.isin(found.anchor, crowded)
+                segment, at = _each_window(Segments(*(values[hot] for values in found)))
+                segment = np.flatnonzero(hot)[segment]
+                again = _listed(matcher.contents(units, at), found.row[segment], chunk.rows.column("recurring"))
+                left = _runs_of(found, segment[again], at[again])
+                found = Segments(*(np.append(values[~hot], more) for values, more in zip(found, left)))
             if not len(found.row):
                 continue
             ids, hashes = (k[found.row] for k in _keys(chunk))
             begin, end = units.start[found.start], units.end[found.start + found.windows + window - 2]
-            content = texts.SpanHasher(chunk.data)(begin, end)
+            content = units.hasher(begin, end)
             first, size = _first_of_equal(content, ids)
             if matcher.earlier_only:
                 whole = ids > ids[first]
@@ -227,7 +286,11 @@ def repeated_spans(source: DataFrame, matcher: Matcher) -> DataFrame:
         return _per_key(ids[owner], hashes[owner], starts=np.append(start, starts[settled]).astype(np.int32),
                         lengths=(np.append(run, windows[settled]) + window - 1).astype(np.int32))
 
-    anchored = source.join(shared_anchors(source, matcher, buckets), KEY)
+    anchors = stored(shared_anchors(source, matcher, buckets), "shared-anchors")
+    crowded = crowded_anchors(anchors, buckets)
+    anchored = source.join(anchors, KEY)
+    if len(crowded):
+        anchored = anchored.join(recurring_windows(source, matcher, crowded, buckets), KEY, "left")
     packed = anchored.mapInArrow(emit, "bucket int, ids array<long>, hashes array<long>, starts array<int>, "
                                        "windows array<int>, whole array<boolean>, passages array<binary>")
     spans = packed.groupBy("bucket").applyInArrow(match, f"key_id long, key_text long, {columns}")

@@ -109,7 +109,11 @@ class RepeatedBytes:
 
     def units(self, chunk: texts.Chunk) -> Units:
         place = np.arange(len(chunk.data))
-        return Units(place, place + 1, chunk.offsets, texts.SpanHasher(chunk.data).every(self.seed))
+        hasher = texts.SpanHasher(chunk.data)
+        return Units(place, place + 1, chunk.offsets, hasher.every(self.seed), hasher)
+
+    def contents(self, units: Units, at: np.ndarray) -> np.ndarray:
+        return units.hasher(at, at + self.window)
 
     def repeats(self, offsets: np.ndarray, data: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         windows = np.maximum(np.diff(offsets) - self.window + 1, 0)

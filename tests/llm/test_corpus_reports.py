@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmuration.llm import (
-    bpe, decontamination, licenses, passage_index, quality, resharding, set_join, suffix_order, texts, token_counts,
-    warc,
+    bpe, decontamination, licenses, passage_index, quality, repeats, resharding, set_join, suffix_order, texts,
+    token_counts, warc,
 )
 from tests.llm import plain
 
@@ -57,6 +57,28 @@ def test_repeated_bytes(documents, rows):
     same(suffix_order.repeated_bytes_report(documents).collect(), plain.repeated_bytes(rows))
 
 
+@pytest.mark.parametrize("opening_words", [20, 70, 200])
+def test_openings_that_most_texts_share(spark, monkeypatch, opening_words):
+    # Made-up texts: one opening, or all but its first words, before different or equal lines.
+    monkeypatch.setattr(repeats, "CROWDED_SEGMENTS", 20)
+    pick = random.Random(opening_words)
+    prose = lambda n: " ".join(f"w{pick.randrange(9999)}" for _ in range(n))
+    opening, line = prose(opening_words), prose(30)
+    rows = [(i, f"{prose(i % 3)} {opening}{' ' * (i % 2 + 1)}{line if i % 5 == 0 else ''} {prose(60)}") for i in range(150)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5).cache()
+    crowded, found_by = [], repeats.crowded_anchors
+
+    def with_many_tasks(anchors, buckets):
+        crowded.append(found_by(anchors, 10**9))
+        return crowded[-1]
+
+    monkeypatch.setattr(repeats, "crowded_anchors", with_many_tasks)
+    same(passage_index.passage_report(table).collect(), plain.known_passages(rows))
+    same(suffix_order.repeated_bytes_report(table).collect(), plain.repeated_bytes(rows))
+    # A short opening needn't hold the anchor of a long window.
+    assert len(crowded[0]) and (len(crowded[1]) or opening_words == 20)
+
+
 def test_near_duplicates(documents, rows):
     same(set_join.near_duplicate_report(documents).collect(), plain.near_duplicates(rows))
 
