@@ -32,6 +32,8 @@ from murmuration.llm.storage import stored
 
 # Segments at one anchor that a task matches without effort: some 15 MB of text.
 CROWDED_SEGMENTS = 20_000
+# Text matched at once in a task, unless one anchor has more. Matching takes some 60 times its size.
+MATCHED_BYTES = 1_500_000
 
 
 class Units(NamedTuple):
@@ -227,6 +229,15 @@ def recurring_windows(source: DataFrame, matcher: Matcher, crowded: np.ndarray,
     return shared_values(source.select(*KEY, "text"), contents, buckets).withColumnRenamed("anchors", "recurring")
 
 
+def _pieces(entries: np.ndarray, parts: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Cut entries that are in order of their part into pieces of about ``MATCHED_BYTES``; parts stay whole."""
+    if not len(entries):
+        return []
+    begins = np.append(0, np.flatnonzero(np.diff(parts)) + 1)
+    piece = (np.cumsum(sizes) - sizes)[begins] // MATCHED_BYTES
+    return np.split(entries, begins[1:][np.diff(piece) != 0])
+
+
 def repeated_spans(source: DataFrame, matcher: Matcher) -> DataFrame:
     """Per document key: ``starts`` and ``lengths`` (in units) that repeated windows cover.
 
@@ -265,26 +276,30 @@ def repeated_spans(source: DataFrame, matcher: Matcher) -> DataFrame:
             yield _packed(place % np.uint64(buckets), ids=ids, hashes=hashes,
                           starts=(found.start - units.first[found.row]).astype(np.int32),
                           windows=found.windows.astype(np.int32), whole=whole,
+                          parts=(texts.mix(found.anchor) >> np.uint64(33)).astype(np.int32),
                           passages=_gather(chunk.data, begin, np.where(sent, end, begin)).cast(pa.binary()))
 
     def match(table: pa.Table) -> pa.Table:
         ids, hashes, starts, windows = (_flat(table, n).to_numpy() for n in ("ids", "hashes", "starts", "windows"))
-        whole = _flat(table, "whole").to_numpy(zero_copy_only=False)
-        offsets, data = texts.buffers(_flat(table, "passages"))
-        sent = np.flatnonzero(np.diff(offsets))
-        edges, flags = matcher.repeats(np.append(offsets[sent], len(data)), data, ids[sent])
-        # Flagged windows that follow each other become one span.
-        at = np.flatnonzero(flags)
-        segment = np.searchsorted(edges, at, "right") - 1
-        breaks = np.ones(len(at), bool)
-        breaks[1:] = (np.diff(at) != 1) | (np.diff(segment) != 0)
-        first = np.flatnonzero(breaks)
-        run, owner = np.diff(np.append(first, len(at))), sent[segment[first]]
-        start = starts[owner] + at[first] - edges[segment[first]]
-        settled = np.flatnonzero(whole)
-        owner = np.append(owner, settled)
-        return _per_key(ids[owner], hashes[owner], starts=np.append(start, starts[settled]).astype(np.int32),
-                        lengths=(np.append(run, windows[settled]) + window - 1).astype(np.int32))
+        settled = np.flatnonzero(_flat(table, "whole").to_numpy(zero_copy_only=False))
+        passages, parts = _flat(table, "passages"), _flat(table, "parts").to_numpy()
+        sizes = pc.binary_length(passages).to_numpy()
+        sent = np.flatnonzero(sizes)
+        sent = sent[np.argsort(parts[sent], kind="stable")]
+        found = [(settled, starts[settled], windows[settled])]
+        for some in _pieces(sent, parts[sent], sizes[sent]):
+            edges, flags = matcher.repeats(*texts.buffers(passages.take(pa.array(some))), ids[some])
+            # Flagged windows that follow each other become one span.
+            at = np.flatnonzero(flags)
+            segment = np.searchsorted(edges, at, "right") - 1
+            breaks = np.ones(len(at), bool)
+            breaks[1:] = (np.diff(at) != 1) | (np.diff(segment) != 0)
+            first = np.flatnonzero(breaks)
+            owner = some[segment[first]]
+            found.append((owner, starts[owner] + at[first] - edges[segment[first]], np.diff(np.append(first, len(at)))))
+        owner, start, run = (np.concatenate(values) for values in zip(*found))
+        return _per_key(ids[owner], hashes[owner], starts=start.astype(np.int32),
+                        lengths=(run + window - 1).astype(np.int32))
 
     anchors = stored(shared_anchors(source, matcher, buckets), "shared-anchors")
     crowded = crowded_anchors(anchors, buckets)
@@ -292,7 +307,8 @@ def repeated_spans(source: DataFrame, matcher: Matcher) -> DataFrame:
     if len(crowded):
         anchored = anchored.join(recurring_windows(source, matcher, crowded, buckets), KEY, "left")
     packed = anchored.mapInArrow(emit, "bucket int, ids array<long>, hashes array<long>, starts array<int>, "
-                                       "windows array<int>, whole array<boolean>, passages array<binary>")
+                                       "windows array<int>, whole array<boolean>, parts array<int>, "
+                                       "passages array<binary>")
     spans = packed.groupBy("bucket").applyInArrow(match, f"key_id long, key_text long, {columns}")
     return spans.groupBy(*KEY).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "lengths")])
 

@@ -21,6 +21,25 @@ from murmuration.llm.keys import KEY, keyed
 from murmuration.llm.repeats import Units, repeated_spans, with_cover
 
 TRIGGER_BYTES, PHRASE_BYTES = 8, 32
+PACKED_SYMBOLS = 5
+
+
+def _order(first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+    """Places by one or two columns of numbers from 0 on, equal ones from left to right.
+
+    Where numbers and place fit into 64 bits together they are sorted as one, which takes a
+    fraction of the time.
+    """
+    columns = [first] if second is None else [first, second]
+    widths = [int(values.max(initial=0)).bit_length() for values in columns]
+    place = len(first).bit_length()
+    if sum(widths) + place > 64:
+        return np.lexsort(columns[::-1])
+    packed = np.arange(len(first), dtype=np.uint64)
+    for values, shift in zip(columns[::-1], (place, place + widths[-1])):
+        packed |= values.astype(np.uint64) << np.uint64(shift)
+    packed.sort()
+    return (packed & np.uint64((1 << place) - 1)).astype(np.int64)
 
 
 def _dense(values: np.ndarray) -> np.ndarray:
@@ -45,7 +64,7 @@ def _refined(keys: np.ndarray, left: np.ndarray, width: int, reach: int) -> np.n
     A rank is the number of smaller suffixes. Each round doubles the width and sorts only
     the places that still share a rank and have more to compare.
     """
-    order = np.argsort(keys)
+    order = _order(keys)
     begins = np.append(True, np.diff(keys[order]) != 0)
     start = np.flatnonzero(begins)
     ranks = np.empty(len(keys), np.int64)
@@ -54,7 +73,8 @@ def _refined(keys: np.ndarray, left: np.ndarray, width: int, reach: int) -> np.n
     while width < reach and len(open_yet):
         open_yet = open_yet[left[open_yet] > width]
         rank, second = ranks[open_yet], ranks[open_yet + width]
-        order = np.lexsort((second, rank))
+        # Open places are in order of their rank; numbering the ranks anew keeps the keys short.
+        order = _order(np.cumsum(np.append(False, np.diff(rank) != 0)[:len(rank)]), second)
         open_yet, rank, second = open_yet[order], rank[order], second[order]
         old = np.append(True, np.diff(rank) != 0)[:len(rank)]
         new = old | np.append(True, np.diff(second) != 0)[:len(rank)]
@@ -80,16 +100,16 @@ def corpus_order(data: np.ndarray, reach: int) -> np.ndarray:
     text = np.arange(edges[-1]) + np.repeat(begin[sample] - edges[:-1], size)
     symbols = data[np.minimum(text, len(data) - 1)].astype(np.int64) + 1
     symbols[edges[1:] - 1] = 0
-    # Seven symbols fit into one number, which saves the first sorting rounds. Nothing after
-    # an end mark counts.
+    # Five symbols fit into one number beside a place, which saves the first sorting rounds.
+    # Nothing after an end mark counts.
     packed, open_yet = np.zeros(len(symbols), np.int64), np.ones(len(symbols), bool)
-    padded = np.append(symbols, np.zeros(7, np.int64))
-    for step in range(7):
+    padded = np.append(symbols, np.zeros(PACKED_SYMBOLS, np.int64))
+    for step in range(PACKED_SYMBOLS):
         following = padded[step:step + len(symbols)]
         packed = packed * 257 + np.where(open_yet, following, 0)
         open_yet &= following > 0
     left = np.repeat(edges[1:], size) - np.arange(edges[-1])
-    ranks = _refined(packed, left, 7, min(reach, int(size.max())))
+    ranks = _refined(packed, left, PACKED_SYMBOLS, min(reach, int(size.max())))
 
     # The parse: phrase after phrase, ranked by the dictionary and then by what follows.
     parse = _suffix_ranks(_dense(ranks[edges[:-1]])[phrase], 1, reach)
@@ -122,11 +142,17 @@ class RepeatedBytes:
         if not len(flags):
             return edges, flags
         place = np.arange(edges[-1]) + np.repeat(offsets[:-1] - edges[:-1], windows)
-        order = np.argsort(corpus_order(data, self.window)[place], kind="stable")
-        content = texts.SpanHasher(data).every(self.window)[place[order]]
-        same = content[1:] == content[:-1]  # neighbours in order share all bytes of the window
-        flags[order[1:][same]] = True
-        flags[order[:-1][same]] = True
+        order = _order(corpus_order(data, self.window)[place])
+        # Neighbours in order share all bytes of the window; cheap hashes tell who needs the full ones.
+        hasher, start = texts.SpanHasher(data), place[order]
+        for hashes in (hasher.plain, hasher):
+            content = hashes(start, start + self.window)
+            same = content[1:] == content[:-1]
+            alike = np.zeros(len(content), bool)
+            alike[1:] |= same
+            alike[:-1] |= same
+            order, start = order[alike], start[alike]
+        flags[order] = True
         return edges, flags
 
 

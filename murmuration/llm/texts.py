@@ -153,8 +153,12 @@ class SpanHasher:
         np.cumsum(self.codes[data] * forward[:len(data)], out=self.sums[1:])
         self.prime_sums: list[np.ndarray] = []
 
+    def plain(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Cheaper hashes: equal for equal spans, but also for some long, patterned ones that differ."""
+        return mix((self.sums[end] - self.sums[start]) * self.back[start])
+
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        found = mix((self.sums[end] - self.sums[start]) * self.back[start])
+        found = self.plain(start, end)
         long = np.flatnonzero(end - start > PLAIN_SPAN)
         if len(long):
             found[long] = mix(found[long] ^ self._modulo_prime(start[long], end[long]))
