@@ -86,9 +86,9 @@ def _refined(keys: np.ndarray, left: np.ndarray, width: int, reach: int) -> np.n
     return ranks
 
 
-def corpus_order(data: np.ndarray, reach: int) -> np.ndarray:
-    """Ranks of all places of a byte text by what follows there, exact for ``reach`` bytes."""
-    hasher = texts.SpanHasher(data)
+def corpus_order(hasher: texts.SpanHasher, reach: int) -> np.ndarray:
+    """Ranks of all places of the hasher's bytes by what follows there, exact for ``reach`` bytes."""
+    data = hasher.data
     trigger = np.flatnonzero(hasher.every(TRIGGER_BYTES) % np.uint64(PHRASE_BYTES) == 0)
     begin = np.append(0, trigger[trigger > 0])
     end = np.minimum(np.append(begin[1:] + TRIGGER_BYTES, len(data)), len(data))
@@ -142,9 +142,10 @@ class RepeatedBytes:
         if not len(flags):
             return edges, flags
         place = np.arange(edges[-1]) + np.repeat(offsets[:-1] - edges[:-1], windows)
-        order = _order(corpus_order(data, self.window)[place])
+        hasher = texts.SpanHasher(data)
+        order = _order(corpus_order(hasher, self.window)[place])
         # Neighbours in order share all bytes of the window; cheap hashes tell who needs the full ones.
-        hasher, start = texts.SpanHasher(data), place[order]
+        start = place[order]
         for hashes in (hasher.plain, hasher):
             content = hashes(start, start + self.window)
             same = content[1:] == content[:-1]

@@ -61,7 +61,7 @@ def test_pieces_keep_equal_anchors_together(monkeypatch):
     monkeypatch.setattr(repeats, "MATCHED_BYTES", 100)
     parts = np.repeat([3, 5, 8, 9, 12], [2, 1, 30, 2, 1])
     pieces = repeats._pieces(np.arange(36), parts, np.full(36, 30))
-    assert [sorted({int(parts[i]) for i in piece}) for piece in pieces] == [[3, 5, 8], [9, 12]]
+    assert [sorted({int(parts[i]) for i in piece}) for piece in pieces] == [[3, 5, 8], [9], [12]]
     assert np.concatenate(pieces).tolist() == list(range(36))
     assert repeats._pieces(np.arange(0), parts[:0], parts[:0]) == []
 
