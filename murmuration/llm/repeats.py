@@ -32,8 +32,8 @@ from murmuration.llm.storage import stored
 
 # Segments at one anchor that a task matches without effort: some 15 MB of text.
 CROWDED_SEGMENTS = 20_000
-# Text matched at once in a task, unless one anchor has more. Matching takes some 60 times its size.
-MATCHED_BYTES = 1_500_000
+# Text matched at once in a task, unless one anchor has more. Small pieces sort faster.
+MATCHED_BYTES = 350_000
 
 
 class Units(NamedTuple):
