@@ -1,15 +1,14 @@
 """Quality rules: text statistics and a language model's perplexity bands.
 
-Spark gathers every sequence of characters that the texts hold and counts, for each, the
-different kinds of text that stand before it. A modified Kneser-Ney model of these counts has one
-entry per sequence, so it grows with the corpus. Tasks get it as sorted arrays of hashes and
-look up each character of the whole text after the four before it. Each language has an upper
-and a lower bound on the mean surprise per word: garbled text, shuffled words and words strewn
+Spark counts every sequence of five characters in the texts. A modified Kneser-Ney model of these
+counts has one entry per sequence, so it grows with the corpus. Tasks get it as sorted arrays of
+hashes and look up each character of the whole text after the four before it. Each language has an
+upper and a lower bound on the mean surprise per word: garbled text, shuffled words and words strewn
 with marks lie above, filler of a few common words below.
 
 Every sequence is scored as if its own place had not been counted. Otherwise a text without
-sense would know itself by heart. Copies have the same text before their sequences and count
-once, so copied texts keep their scores.
+sense would know itself by heart. For the same reason the model is fitted on different passages:
+those of copied texts count once.
 """
 
 from __future__ import annotations
@@ -35,11 +34,15 @@ SHORT_TEXT = 1000
 
 # Characters as numbers of ten bits: ASCII in lower case, others in hashed classes.
 SYMBOL_BITS = 10
-# Lengths of the sequences that the model estimates, each from the one before.
-ORDERS = (1, 3, 5)
-# The characters before a sequence are hashed to one of eight kinds.
-BEFORE, KIND_BITS = 6, 3
-
+# Characters in the longest sequences of the model.
+ORDER = 5
+# Stands before a text's first character. A tab counts as a space, so no text has this number.
+BEGIN = ord("\t")
+
+# Texts are cut where five characters have a hash divisible by this, so copies are cut alike.
+PASSAGE_LENGTH = 128
+# Different sequences that a task counts before it sends them.
+COUNTED_AT_ONCE = 1 << 20
 # Sequences (12 bytes each) that a task holds at once; a larger model is applied in slices.
 GRAMS_PER_SLICE = 1 << 24
 # Bytes of text handled at once; each takes over a hundred bytes of memory meanwhile.
@@ -68,21 +71,16 @@ def symbols(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
     return found, np.searchsorted(begins, chunk.offsets)
 
 
-def sequences(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every run of five characters within a text as one number, with the kind of text before it.
-
-    The third result has the edges of each row's runs. Runs without enough text before them are
-    left out.
-    """
+def sequences(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """Every character with the four before it as one number, and the edges of each row's characters."""
     codes, first = symbols(chunk)
-    whole = texts.whole_windows(first, BEFORE + ORDERS[-1], len(codes))
-    count = len(whole)
-    pairs = codes[:-1] << SYMBOL_BITS | codes[1:]
-    fours = pairs[:-2] << 2 * SYMBOL_BITS | pairs[2:]
-    before = texts.mix((fours[:count] << 2 * SYMBOL_BITS | pairs[4:4 + count]).view(np.uint64))
-    grams = fours[BEFORE:BEFORE + count] << SYMBOL_BITS | codes[BEFORE + 4:BEFORE + 4 + count]
-    kinds = (before >> np.uint64(64 - KIND_BITS)).view(np.int64)
-    return grams[whole], kinds[whole], np.append(0, np.cumsum(whole))[np.minimum(first, count)]
+    place = np.arange(len(codes)) - np.repeat(first[:-1], np.diff(first))
+    grams = codes.astype(np.int64)
+    for back in range(1, ORDER):
+        before = np.full(len(codes), BEGIN)
+        before[back:] = codes[:-back]
+        grams |= np.where(place < back, BEGIN, before) << back * SYMBOL_BITS
+    return grams, first
 
 
 def _word_starts(grams: np.ndarray) -> np.ndarray:
@@ -92,21 +90,68 @@ def _word_starts(grams: np.ndarray) -> np.ndarray:
     return letter & ~after_letter
 
 
-def _seen(documents: DataFrame) -> DataFrame:
-    """All runs with the kinds of text before them, as one number; tasks repeat few of them."""
+def _passages(documents: DataFrame) -> DataFrame:
+    """The different ``passage`` values that all texts consist of, and whether one ``opens`` a text.
+
+    Others start with the four characters before them.
+    """
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = np.full(1 << 22, -1)  # the last run sent for each hash
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts.chunks(batches, limit=TEXT_AT_ONCE):
-            grams, kinds, _ = sequences(chunk)
-            found = grams << KIND_BITS | kinds
-            slot = (texts.mix(found.view(np.uint64)) >> np.uint64(42)).view(np.int64)
-            new = sent[slot] != found
-            found = np.unique(found[new])
-            sent[(texts.mix(found.view(np.uint64)) >> np.uint64(42)).view(np.int64)] = found
-            yield pa.RecordBatch.from_arrays([pa.array(found)], names=["place"])
+            grams, first = sequences(chunk)
+            place = np.arange(len(grams)) - np.repeat(first[:-1], np.diff(first))
+            cuts = (texts.mix(grams.view(np.uint64)) % np.uint64(PASSAGE_LENGTH) == 0) & (place >= ORDER - 1)
+            opens = place == 0
+            start = np.flatnonzero(cuts | opens)
+            opens = opens[start]
+            at = np.append(np.flatnonzero((chunk.data & 0xC0) != 0x80), len(chunk.data))
+            begin, end = at[np.where(opens, start, start - (ORDER - 1))], at[np.append(start[1:], len(grams))]
+            edges = np.append(0, np.cumsum(end - begin))
+            data = chunk.data[np.arange(edges[-1]) + np.repeat(begin - edges[:-1], end - begin)]
+            passages = pa.Array.from_buffers(
+                pa.binary(), len(start), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([passages, pa.array(opens)], names=["passage", "opens"])
+
+    return documents.select("text").mapInArrow(cut, "passage binary, opens boolean").distinct()
+
+
+def _added_up(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different sequence once, with the sum of its counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+    return grams[begins], np.add.reduceat(n[order], begins) if len(begins) else n
+
+
+def _occurrences(documents: DataFrame) -> DataFrame:
+    """``gram`` and ``n``: how often each sequence of five characters occurs in all texts.
+
+    A passage that stands in several places counts once.
+    """
 
-    return documents.select("text").mapInArrow(places, "place long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row_batch(grams: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
+
+        held, size = [], 0
+        for chunk in texts.chunks(batches, "passage", TEXT_AT_ONCE):
+            grams, first = sequences(chunk)
+            own = np.ones(len(grams), bool)
+            later = first[:-1][~chunk.rows.column("opens").to_numpy(zero_copy_only=False)]
+            own[(later[:, None] + np.arange(ORDER - 1)).ravel()] = False
+            held.append(np.unique(grams[own], return_counts=True))
+            size += len(held[-1][0])
+            if size > COUNTED_AT_ONCE:
+                held = [_added_up(*map(np.concatenate, zip(*held)))]
+                size = len(held[0][0])
+                if size > COUNTED_AT_ONCE // 2:
+                    yield row_batch(*held[0])
+                    held, size = [], 0
+        if held:
+            yield row_batch(*_added_up(*map(np.concatenate, zip(*held))))
+
+    parts = _passages(documents).mapInArrow(count, "gram long, n long")
+    return parts.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _discounts(n: dict[int, int]) -> list[float]:
@@ -124,10 +169,11 @@ def _last(column: str, length: int) -> Column:
 
 
 def _estimates(counts: DataFrame, length: int, lower: DataFrame | None) -> DataFrame:
-    """``chance`` of each sequence's last character after the others, without the sequence's own place.
+    """``chance`` of each sequence's last character after the others, and ``unseen``, without one count of it.
 
-    ``counts`` has ``gram`` and ``n``, ``lower`` the estimates of shorter sequences. The mass
-    that discounts take off goes to the lower estimate.
+    ``counts`` has ``gram`` and ``n``, ``lower`` the estimates of sequences shorter by one. The
+    mass that discounts take off goes to the lower estimate. A sequence counted once is gone
+    without that count, and the shorter one then has a count less too.
     """
     sizes = counts.groupBy(F.least("n", F.lit(5)).alias("k")).agg(F.count(F.lit(1)).alias("rows")).collect()
     discounts = F.array(*map(F.lit, map(float, _discounts({row["k"]: row["rows"] for row in sizes}))))
@@ -135,28 +181,36 @@ def _estimates(counts: DataFrame, length: int, lower: DataFrame | None) -> DataF
     def off(count: Column) -> Column:
         return discounts[F.least(count, F.lit(3)).cast("int")]
 
-    context = F.shiftright("gram", SYMBOL_BITS)
-    contexts = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(off(F.col("n"))).alias("taken"))
+    n, context = F.col("n"), F.shiftright("gram", SYMBOL_BITS)
+    contexts = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(off(n)).alias("taken"))
     if lower is None:
-        rows = counts.withColumn("lower", F.lit(1 / (1 << SYMBOL_BITS)))
+        even = F.lit(1 / (1 << SYMBOL_BITS))
+        rows = counts.select("*", even.alias("lower"), even.alias("lower unseen"))
     else:
-        shorter = lower.select(F.col("gram").alias("shorter"), F.col("chance").alias("lower"))
-        rows = counts.join(shorter, _last("gram", length - 2) == F.col("shorter"))
-    other, rest = F.col("n") - 1, F.col("total") - 1
-    left = F.col("taken") - off(F.col("n")) + off(other)
-    chance = F.when(rest > 0, (other - off(other) + left * F.col("lower")) / rest).otherwise(F.col("lower"))
-    return rows.join(contexts, context == F.col("context")).select("gram", chance.alias("chance"))
+        shorter = lower.select(F.col("gram").alias("shorter"), F.col("chance").alias("lower"),
+                               F.col("unseen").alias("lower unseen"))
+        rows = counts.join(shorter, _last("gram", length - 1) == F.col("shorter"))
+    chance = (n - off(n) + F.col("taken") * F.col("lower")) / F.col("total")
+    rest, left = F.col("total") - 1, F.col("taken") - off(n) + off(n - 1)
+    below = F.when(n > 1, F.col("lower")).otherwise(F.col("lower unseen"))
+    unseen = F.when(rest > 0, (n - 1 - off(n - 1) + left * below) / rest).otherwise(below)
+    return rows.join(contexts, context == F.col("context")).select("gram", chance.alias("chance"), unseen.alias("unseen"))
 
 
 def fit_model(documents: DataFrame) -> DataFrame:
-    """``gram`` (five characters as a number) and ``surprise``, the last one's in steps, for all that occur."""
-    places = _seen(documents).distinct()
-    longest = stored(places.groupBy(F.shiftright("place", KIND_BITS).alias("gram")).agg(F.count(F.lit(1)).alias("n")), "sequences")
+    """``gram`` (five characters as a number) and ``surprise``, the last one's in steps, for all that occur.
+
+    The longest sequences have their numbers of occurrences, shorter ones the numbers of
+    different characters that stand before them.
+    """
+    counts = {ORDER: stored(_occurrences(documents), "sequences")}
+    for length in range(ORDER - 1, 0, -1):
+        shorter = counts[length + 1].groupBy(_last("gram", length).alias("gram"))
+        counts[length] = stored(shorter.agg(F.count(F.lit(1)).alias("n")), "sequences")
     found = None
-    for length in ORDERS:
-        counts = longest.groupBy(_last("gram", length).alias("gram")).agg(F.sum("n").alias("n"))
-        found = _estimates(counts if length < ORDERS[-1] else longest, length, found)
-    return stored(found.select("gram", F.round(-F.log2("chance") * STEPS).cast("int").alias("surprise")), "surprises")
+    for length in range(1, ORDER + 1):
+        found = _estimates(counts[length], length, found)
+    return stored(found.select("gram", F.round(-F.log2("unseen") * STEPS).cast("int").alias("surprise")), "surprises")
 
 
 class Surprises:
@@ -236,8 +290,8 @@ def measure(documents: DataFrame, grams_per_slice: int = GRAMS_PER_SLICE) -> Dat
     """``documents`` with the rule statistics and ``surprise``, the mean bits per word.
 
     Fits the model on all texts first. Perplexity is ``2 ** surprise``. Marks and white space
-    count towards the words beside them; a text without words is taken as one. A text of under
-    eleven characters has no surprise (null). Columns of the same names are replaced.
+    count towards the words beside them; a text without words is taken as one. An empty text
+    has no surprise (null). Columns of the same names are replaced.
     """
     added = [*STATISTICS, "surprise"]
     kept = [c for c in documents.columns if c.lower() not in (*added, "steps")]
@@ -250,13 +304,13 @@ def measure(documents: DataFrame, grams_per_slice: int = GRAMS_PER_SLICE) -> Dat
     def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts.chunks(batches, limit=TEXT_AT_ONCE):
             found = {k: v.astype(np.int64) for k, v in text_statistics(chunk).items()}
-            short = texts.by_row((chunk.data & 0xC0) != 0x80, chunk.offsets) < BEFORE + ORDERS[-1]
-            yield texts.with_columns(chunk.rows, **found, steps=pa.array(np.zeros(len(short)), mask=short))
+            empty = np.diff(chunk.offsets) == 0
+            yield texts.with_columns(chunk.rows, **found, steps=pa.array(np.zeros(len(empty)), mask=empty))
 
     def surprises(part) -> Callable:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in texts.chunks(batches, limit=TEXT_AT_ONCE):
-                grams, _, edges = sequences(chunk)
+                grams, edges = sequences(chunk)
                 total = texts.by_row(part.value(grams), edges)
                 words = np.maximum(texts.by_row(_word_starts(grams), edges), 1)
                 steps = pc.add(chunk.rows.column("steps"), pa.array(total / words))

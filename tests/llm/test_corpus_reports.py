@@ -235,9 +235,51 @@ def test_characters_of_every_script_have_their_own_numbers():
     assert codes[:3].tolist() == [97, 98, 32] and len(set(codes[:8])) == 8
     assert codes[8] == codes[3] == codes[13] and codes[9] == codes[7] and codes[14] == 32
     (chunk,) = texts.chunks(iter([pa.RecordBatch.from_pydict({"text": ["日é" * 7, "short", "語é" + "日é" * 6]})]))
-    grams, kinds, edges = quality.sequences(chunk)
-    assert edges.tolist() == [0, 4, 4, 8]
-    assert grams[0] == grams[2] == grams[4] != grams[1] and kinds[1] == kinds[3] == kinds[5]
+    grams, edges = quality.sequences(chunk)
+    assert edges.tolist() == [0, 14, 19, 33]
+    assert grams[4] == grams[6] == grams[25] != grams[5] == grams[7] == grams[24]
+    assert len({*grams[:6].tolist(), *grams[14:24].tolist()}) == 16
+
+
+def test_language_model_is_modified_kneser_ney(spark):
+    pick = random.Random(11)
+    rows = ["".join(pick.choices("abcdefgh ", [9, 5, 3, 1, 4, 4, 4, 4, 4], k=pick.randint(20, 200))) for _ in range(40)]
+    occurrences = Counter(("\t" * 4 + row)[i:i + 5] for row in rows for i in range(len(row)))
+
+    def by_length(longest):
+        found = {5: longest}
+        for size in (4, 3, 2, 1):
+            found[size] = Counter(gram[1:] for gram in found[size + 1])
+        return found
+
+    def discounts(counts):
+        n = Counter(counts.values())
+        if not all(n[k] for k in (1, 2, 3, 4)):
+            return [0, 0.5, 0.75, 0.9]
+        share = n[1] / (n[1] + 2 * n[2])
+        return [0, *(min(max(k - (k + 1) * share * n[k + 1] / n[k], 0.05), k - 0.05) for k in (1, 2, 3))]
+
+    off = {size: discounts(counts) for size, counts in by_length(occurrences).items()}
+
+    def chance(gram, counts):
+        if not gram:
+            return 1 / 1024
+        beside = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        lower, taken = chance(gram[1:], counts), lambda n: off[len(gram)][min(n, 3)]
+        if not beside:
+            return lower
+        n = beside.get(gram, 0)
+        return (n - taken(n) + sum(map(taken, beside.values())) * lower) / sum(beside.values())
+
+    # Copies count once.
+    found = {r.gram: r.surprise for r in quality.fit_model(
+        spark.createDataFrame([(row,) for row in [*rows, *rows, None, ""]], "text string")).collect()}
+    assert len(found) == len(occurrences)
+    for gram in list(occurrences)[::20]:
+        # Without one place of the sequence itself.
+        others = by_length(+(occurrences - Counter([gram])))
+        number = sum(ord(c) << 10 * k for k, c in enumerate(reversed(gram)))
+        assert found[number] == pytest.approx(-np.log2(chance(gram, others)) * quality.STEPS, abs=0.51)
 
 
 def test_quality_model_in_slices_gives_equal_scores(documents):
