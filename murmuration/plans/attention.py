@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,7 +116,10 @@ def influence(authors: DataFrame, links: DataFrame) -> DataFrame:
     stay at 1 and need no row.
     """
     out = links.groupBy("author").agg(F.count(F.lit(1)).alias("links"))
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = stored(links.join(out, "author"), "mentions")
+    # Mentions stay where they are in every step; only weights are sent, and never to one process.
+    dealt = edges.repartition(parts, "author").persist(StorageLevel.DISK_ONLY)
     weights = stored(edges.groupBy(F.col("mentioned").alias("author")).agg(
         F.count(F.lit(1)).alias("mentioned_by"), F.lit(1.0).alias("weight")), "weights")
     n_authors, n_mentioned = authors.count(), weights.count()
@@ -123,13 +127,14 @@ def influence(authors: DataFrame, links: DataFrame) -> DataFrame:
     while n_mentioned and change > TOLERANCE * n_authors:
         latest = weights
         for _ in range(STEPS):
-            latest = edges.join(latest.select("author", "weight"), "author", "left").groupBy(
+            latest = dealt.join(latest.select("author", "weight").hint("shuffle_hash"), "author", "left").groupBy(
                 F.col("mentioned").alias("author")).agg(F.count(F.lit(1)).alias("mentioned_by"), (
                     1 + DAMPING * F.sum(F.coalesce("weight", F.lit(1.0)) / F.col("links"))).alias("weight"))
         latest = stored(latest, "weights")
         before = weights.select("author", F.col("weight").alias("before"))
-        change = latest.join(before, "author").agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0]
+        change = latest.join(before.hint("shuffle_hash"), "author").agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0]
         weights = latest
+    dealt.unpersist()
     total = n_authors - n_mentioned + (weights.agg(F.sum("weight")).first()[0] or 0.0)
     return authors.join(weights.withColumnRenamed("author", "user_id"), "user_id", "left").select(
         "user_id", F.coalesce("mentioned_by", F.lit(0)).cast("long").alias("mentioned_by"),

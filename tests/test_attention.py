@@ -52,3 +52,17 @@ def test_influence_follows_mentions(spark):
     found = {r.user_id: r for r in attention.influence(posts.selectExpr("user.id AS user_id").distinct(), links).collect()}
     assert {a: r.influence for a, r in found.items()} == pytest.approx(_plain_influence(range(1, 7), want), abs=1e-9)
     assert {a: r.mentioned_by for a, r in found.items()} == {1: 2, 2: 1, 3: 1, 4: 0, 5: 1, 6: 0}
+
+
+def test_weights_are_not_sent_to_one_process(spark, monkeypatch):
+    plans, stored = [], attention.stored
+
+    def noted(table, name):
+        if name == "weights":
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return stored(table, name)
+
+    monkeypatch.setattr(attention, "stored", noted)
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "author long, mentioned long")
+    attention.influence(spark.range(1, 5).withColumnRenamed("id", "user_id"), links).collect()
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
