@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -66,6 +67,23 @@ def test_pieces_keep_equal_anchors_together(monkeypatch):
     assert repeats._pieces(np.arange(0), parts[:0], parts[:0]) == []
 
 
+def test_text_is_searched_in_small_chunks_and_settled_in_large_ones():
+    # Made-up texts of random letters.
+    letters = np.random.default_rng(1).integers(97, 123, 4 << 20, np.uint8).tobytes()
+    batch = pa.record_batch({"text": [letters[at:at + 4096].decode() for at in range(0, len(letters), 4096)]})
+    matcher = suffix_order.RepeatedBytes(200)
+    tracemalloc.start()
+    try:
+        for chunk in texts.chunks(iter([batch])):
+            repeats.segments(matcher.units(chunk), matcher.window, matcher.seed)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+    settled = repeats._gathered(iter([batch]), lambda chunk: (np.diff(chunk.offsets), chunk.rows.column("text")))
+    found = [(int(sizes.sum()), len(values)) for sizes, values in settled]
+    assert found == [(repeats.SETTLED_BYTES, repeats.SETTLED_BYTES // 4096)] * 2
+
+
 @pytest.mark.parametrize("opening_words", [20, 70, 200])
 def test_openings_that_most_texts_share(spark, monkeypatch, opening_words):
     # Made-up texts: one opening, or all but its first words, before different or equal lines.
