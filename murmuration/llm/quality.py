@@ -14,6 +14,7 @@ those of copied texts count once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,14 @@ SHORT_TEXT = 1000
 SYMBOL_BITS = 10
 # Characters in the longest sequences of the model.
 ORDER = 5
+CHARACTERS = np.where(texts.NOT_BLANK, texts.LOWER, ord(" "))
 # Stands before a text's first character. A tab counts as a space, so no text has this number.
 BEGIN = ord("\t")
 
-# Texts are cut where five characters have a hash divisible by this, so copies are cut alike.
+# Texts are cut where five characters have a hash divisible by this power of two, so copies are cut alike.
 PASSAGE_LENGTH = 128
+# First bits of a hash that tell copied passages from others, in all (256 MB of flags) and set at once.
+FLAG_BITS, FLAG_BITS_AT_ONCE = 31, 26
 # Different sequences that a task counts before it sends them.
 COUNTED_AT_ONCE = 1 << 20
 # Sequences (12 bytes each) that a task holds at once; a larger model is applied in slices.
@@ -55,8 +59,7 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 def symbols(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all characters, white space being one of them, and each row's first."""
-    data = texts.LOWER[chunk.data]
-    data[~texts.NOT_BLANK[chunk.data]] = ord(" ")
+    data = CHARACTERS[chunk.data]
     if not len(data) or data.max() < 128:
         return data, chunk.offsets
     begins = np.flatnonzero((data & 0xC0) != 0x80)
@@ -71,15 +74,21 @@ def symbols(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
     return found, np.searchsorted(begins, chunk.offsets)
 
 
+def _at_place(first: np.ndarray, place: int) -> np.ndarray:
+    """The characters at one place of their texts."""
+    return first[:-1][np.diff(first) > place] + place
+
+
 def sequences(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Every character with the four before it as one number, and the edges of each row's characters."""
     codes, first = symbols(chunk)
-    place = np.arange(len(codes)) - np.repeat(first[:-1], np.diff(first))
     grams = codes.astype(np.int64)
     for back in range(1, ORDER):
-        before = np.full(len(codes), BEGIN)
-        before[back:] = codes[:-back]
-        grams |= np.where(place < back, BEGIN, before) << back * SYMBOL_BITS
+        grams[back:] |= codes[:-back] << back * SYMBOL_BITS
+    for place in range(ORDER - 1):
+        at = _at_place(first, place)
+        before = sum(BEGIN << back * SYMBOL_BITS for back in range(place + 1, ORDER))
+        grams[at] = grams[at] & ((1 << (place + 1) * SYMBOL_BITS) - 1) | before
     return grams, first
 
 
@@ -90,29 +99,58 @@ def _word_starts(grams: np.ndarray) -> np.ndarray:
     return letter & ~after_letter
 
 
-def _passages(documents: DataFrame) -> DataFrame:
-    """The different ``passage`` values that all texts consist of, and whether one ``opens`` a text.
+class Passages(NamedTuple):
+    """Passages of a chunk: number i has the sequences from start[i] to start[i + 1]."""
 
-    Others start with the four characters before them.
-    """
+    grams: np.ndarray
+    start: np.ndarray
+    opens: np.ndarray  # flags of those that open a text
+    hashes: np.ndarray  # equal for copies, but also for some others
+
+
+def _cut(chunk: texts.Chunk) -> Passages:
+    grams, first = sequences(chunk)
+    mixed = texts.mix(grams.view(np.uint64))
+    cuts = mixed & np.uint64(PASSAGE_LENGTH - 1) == 0
+    for place in range(1, ORDER - 1):
+        cuts[_at_place(first, place)] = False
+    begins = _at_place(first, 0)
+    cuts[begins] = True
+    start = np.flatnonzero(cuts)
+    opens = np.zeros(len(start), bool)
+    opens[np.searchsorted(start, begins)] = True
+    return Passages(grams, start, opens, texts.mix(np.add.reduceat(mixed, start)) if len(start) else mixed)
+
+
+class Flags:
+    """Packed flags by the first bits of hashes. A hash without a flag is not in the table."""
+
+    def __init__(self, hashes: DataFrame):
+        # With over 30 flags for each hash, few others share one.
+        self.bits = min(hashes.count().bit_length() + 5, FLAG_BITS)
+        size = 1 << min(self.bits, FLAG_BITS_AT_ONCE)
+        place, packed = F.shiftrightunsigned("hash", 64 - self.bits), []
+        for begin in range(0, 1 << self.bits, size):
+            part = np.zeros(size, bool)
+            rows = hashes.select((place - begin).alias("place")).where(F.col("place").between(0, size - 1))
+            part[rows.toArrow().column("place").to_numpy()] = True
+            packed.append(np.packbits(part, bitorder="little"))
+        self.packed = np.concatenate(packed)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes >> np.uint64(64 - self.bits)
+        return (self.packed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _copied(documents: DataFrame) -> Flags:
+    """Flags for the hashes of all passages that stand in several places."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts.chunks(batches, limit=TEXT_AT_ONCE):
-            grams, first = sequences(chunk)
-            place = np.arange(len(grams)) - np.repeat(first[:-1], np.diff(first))
-            cuts = (texts.mix(grams.view(np.uint64)) % np.uint64(PASSAGE_LENGTH) == 0) & (place >= ORDER - 1)
-            opens = place == 0
-            start = np.flatnonzero(cuts | opens)
-            opens = opens[start]
-            at = np.append(np.flatnonzero((chunk.data & 0xC0) != 0x80), len(chunk.data))
-            begin, end = at[np.where(opens, start, start - (ORDER - 1))], at[np.append(start[1:], len(grams))]
-            edges = np.append(0, np.cumsum(end - begin))
-            data = chunk.data[np.arange(edges[-1]) + np.repeat(begin - edges[:-1], end - begin)]
-            passages = pa.Array.from_buffers(
-                pa.binary(), len(start), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([passages, pa.array(opens)], names=["passage", "opens"])
+            yield pa.RecordBatch.from_arrays([pa.array(_cut(chunk).hashes.view(np.int64))], names=["hash"])
 
-    return documents.select("text").mapInArrow(cut, "passage binary, opens boolean").distinct()
+    places = documents.select("text").mapInArrow(hashes, "hash long").groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    return Flags(stored(places.where("n > 1").select("hash"), "copied-passages"))
 
 
 def _added_up(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,34 +161,68 @@ def _added_up(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return grams[begins], np.add.reduceat(n[order], begins) if len(begins) else n
 
 
+def _counted(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``gram`` and ``n`` for the sequences of a task, added up as far as memory allows."""
+
+    def row_batch(grams: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
+
+    held, size = [], 0
+    for grams in found:
+        held.append(np.unique(grams, return_counts=True))
+        size += len(held[-1][0])
+        if size > COUNTED_AT_ONCE:
+            held = [_added_up(*map(np.concatenate, zip(*held)))]
+            size = len(held[0][0])
+            if size > COUNTED_AT_ONCE // 2:
+                yield row_batch(*held[0])
+                held, size = [], 0
+    if held:
+        yield row_batch(*_added_up(*map(np.concatenate, zip(*held))))
+
+
 def _occurrences(documents: DataFrame) -> DataFrame:
     """``gram`` and ``n``: how often each sequence of five characters occurs in all texts.
 
-    A passage that stands in several places counts once.
+    A passage that stands in several places counts once. Only such passages are sent between
+    tasks; the others are counted where they are read.
     """
+    copied = documents.sparkSession.sparkContext.broadcast(_copied(documents))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row_batch(grams: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[texts.Chunk, Passages, np.ndarray]]:
+        for chunk in texts.chunks(batches, limit=TEXT_AT_ONCE):
+            found = _cut(chunk)
+            yield chunk, found, copied.value(found.hashes)
+
+    def count_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _counted(found.grams[np.repeat(~several, np.diff(np.append(found.start, len(found.grams))))]
+                        for _, found, several in cut(batches))
 
-        held, size = [], 0
-        for chunk in texts.chunks(batches, "passage", TEXT_AT_ONCE):
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, found, several in cut(batches):
+            # They start with the four characters before them, unless they open a text.
+            at = np.append(np.flatnonzero((chunk.data & 0xC0) != 0x80), len(chunk.data))
+            begin = at[np.where(found.opens, found.start, found.start - (ORDER - 1))][several]
+            end = at[np.append(found.start[1:], len(found.grams))[:len(found.start)]][several]
+            edges = np.append(0, np.cumsum(end - begin))
+            data = chunk.data[np.arange(edges[-1]) + np.repeat(begin - edges[:-1], end - begin)]
+            passage = pa.Array.from_buffers(
+                pa.binary(), len(begin), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([passage, pa.array(found.opens[several])], names=["passage", "opens"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def own(chunk: texts.Chunk) -> np.ndarray:
             grams, first = sequences(chunk)
-            own = np.ones(len(grams), bool)
+            kept = np.ones(len(grams), bool)
             later = first[:-1][~chunk.rows.column("opens").to_numpy(zero_copy_only=False)]
-            own[(later[:, None] + np.arange(ORDER - 1)).ravel()] = False
-            held.append(np.unique(grams[own], return_counts=True))
-            size += len(held[-1][0])
-            if size > COUNTED_AT_ONCE:
-                held = [_added_up(*map(np.concatenate, zip(*held)))]
-                size = len(held[0][0])
-                if size > COUNTED_AT_ONCE // 2:
-                    yield row_batch(*held[0])
-                    held, size = [], 0
-        if held:
-            yield row_batch(*_added_up(*map(np.concatenate, zip(*held))))
-
-    parts = _passages(documents).mapInArrow(count, "gram long, n long")
+            kept[(later[:, None] + np.arange(ORDER - 1)).ravel()] = False
+            return grams[kept]
+
+        return _counted(map(own, texts.chunks(batches, "passage", TEXT_AT_ONCE)))
+
+    read = documents.select("text")
+    once = read.mapInArrow(passages, "passage binary, opens boolean").distinct()
+    parts = read.mapInArrow(count_others, "gram long, n long").union(once.mapInArrow(count, "gram long, n long"))
     return parts.groupBy("gram").agg(F.sum("n").alias("n"))
 
 

@@ -300,6 +300,18 @@ def test_language_model_is_modified_kneser_ney(spark):
         assert found[number] == pytest.approx(-np.log2(chance(gram, others)) * quality.STEPS, abs=0.51)
 
 
+def test_only_copied_passages_are_sent_between_tasks(spark, monkeypatch):
+    pick, sent = random.Random(5), []
+    *own, copied = ("".join(pick.choices("abcdefghijklmnopqrstuvwxyz é", k=3000)) for _ in range(21))
+    table = spark.createDataFrame([(text,) for text in [*own, copied, copied, None]], "text string")
+    distinct = type(table).distinct
+    monkeypatch.setattr(type(table), "distinct", lambda rows: sent.append(rows) or distinct(rows))
+    counts = {r.gram: r.n for r in quality._occurrences(table).collect()}
+    assert sum(counts.values()) == 21 * 3000
+    size = sum(len(r.passage) for rows in sent for r in rows.collect())
+    assert 2 * 3000 <= size < 4 * 3000
+
+
 def test_quality_model_in_slices_gives_equal_scores(documents):
     whole, sliced = (quality.measure(documents, size).select("doc_id", "n_words", F.round("surprise", 6)).collect()
                      for size in (quality.GRAMS_PER_SLICE, 5000))
