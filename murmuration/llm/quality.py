@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.llm import texts
+from murmuration.llm.hash_flags import Flags
 from murmuration.llm.storage import stored
 
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WINDOW = 20, 30, 8
@@ -43,8 +44,6 @@ BEGIN = ord("\t")
 
 # Texts are cut where five characters have a hash divisible by this power of two, so copies are cut alike.
 PASSAGE_LENGTH = 128
-# First bits of a hash that tell copied passages from others, in all (256 MB of flags) and set at once.
-FLAG_BITS, FLAG_BITS_AT_ONCE = 31, 26
 # Different sequences that a task counts before it sends them.
 COUNTED_AT_ONCE = 1 << 20
 # Sequences (12 bytes each) that a task holds at once; a larger model is applied in slices.
@@ -122,26 +121,6 @@ def _cut(chunk: texts.Chunk) -> Passages:
     return Passages(grams, start, opens, texts.mix(np.add.reduceat(mixed, start)) if len(start) else mixed)
 
 
-class Flags:
-    """Packed flags by the first bits of hashes. A hash without a flag is not in the table."""
-
-    def __init__(self, hashes: DataFrame):
-        # With over 30 flags for each hash, few others share one.
-        self.bits = min(hashes.count().bit_length() + 5, FLAG_BITS)
-        size = 1 << min(self.bits, FLAG_BITS_AT_ONCE)
-        place, packed = F.shiftrightunsigned("hash", 64 - self.bits), []
-        for begin in range(0, 1 << self.bits, size):
-            part = np.zeros(size, bool)
-            rows = hashes.select((place - begin).alias("place")).where(F.col("place").between(0, size - 1))
-            part[rows.toArrow().column("place").to_numpy()] = True
-            packed.append(np.packbits(part, bitorder="little"))
-        self.packed = np.concatenate(packed)
-
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes >> np.uint64(64 - self.bits)
-        return (self.packed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _copied(documents: DataFrame) -> Flags:
     """Flags for the hashes of all passages that stand in several places."""
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.llm import texts
+from murmuration.llm.hash_flags import possible_partners
 from murmuration.llm.keys import KEY, keyed
 from murmuration.llm.repeats import shared_values
 from murmuration.llm.storage import stored
@@ -144,6 +145,12 @@ def _index_lists(source: DataFrame, words: int, percent: int) -> DataFrame:
                         F.explode(F.array_distinct("anchors")).alias("token"))
 
 
+def _texts_of(pairs: DataFrame, source: DataFrame) -> DataFrame:
+    """The texts that pairs name on either side. Most others are left out, so they aren't sent to join the pairs."""
+    one, other = (pairs.select(*[F.col(f"{k}_{side}").alias(k) for k in KEY]) for side in ("a", "b"))
+    return possible_partners(source.select(*KEY, "text"), KEY, one.unionByName(other))
+
+
 def _compare(pairs: DataFrame, source: DataFrame, owners: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose texts are similar enough."""
 
@@ -161,8 +168,10 @@ def _compare(pairs: DataFrame, source: DataFrame, owners: DataFrame, words: int,
     for side in ("a", "b"):
         named = owners.select(F.col("set_id").alias(side), *[F.col(k).alias(f"{k}_{side}") for k in KEY])
         pairs = pairs.join(named, side)
+    pairs = stored(pairs, "keyed-pairs")
+    compared = _texts_of(pairs, source)
     for side in ("a", "b"):
-        held = source.select(*[F.col(k).alias(f"{k}_{side}") for k in KEY], F.col("text").alias(f"text_{side}"))
+        held = compared.select(*[F.col(k).alias(f"{k}_{side}") for k in KEY], F.col("text").alias(f"text_{side}"))
         pairs = pairs.join(held, [f"{k}_{side}" for k in KEY])
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long").distinct()
 

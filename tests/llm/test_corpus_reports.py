@@ -319,6 +319,17 @@ def test_quality_model_in_slices_gives_equal_scores(documents):
     assert any(r[2] for r in whole)
 
 
+def test_only_texts_of_pairs_are_sent_to_be_compared(spark):
+    source = spark.range(2000).select(
+        F.col("id").alias("key_id"), (F.col("id") * 7).alias("key_text"), F.col("id").cast("string").alias("text"))
+    pairs = spark.createDataFrame([(n, 7 * n, n + 1, 7 * n + 7) for n in range(0, 100, 10)],
+                                  "key_id_a long, key_text_a long, key_id_b long, key_text_b long")
+    found = [r.text for r in set_join._texts_of(pairs, source).collect()]
+    assert {str(n + k) for n in range(0, 100, 10) for k in (0, 1)} <= set(found)
+    assert len(found) < 200
+    assert len(set_join._texts_of(pairs.limit(0), source).collect()) == 0
+
+
 def test_patterned_words_of_equal_length_differ():
     # Each letter of the second word is the other one of two; plain 64-bit sums can't tell them apart.
     signs = [bin(n).count("1") % 2 for n in range(4096)]
