@@ -219,12 +219,18 @@ def _last(column: str, length: int) -> Column:
     return F.col(column).bitwiseAND(F.lit((1 << length * SYMBOL_BITS) - 1))
 
 
+def _padded(length: int) -> Column:
+    """Whether the last characters of ``gram``, as many as given, begin before a text's first."""
+    first = F.shiftright("gram", (length - 1) * SYMBOL_BITS).bitwiseAND(F.lit((1 << SYMBOL_BITS) - 1))
+    return first == BEGIN
+
+
 def _estimates(counts: DataFrame, length: int, lower: DataFrame | None) -> DataFrame:
     """``chance`` of each sequence's last character after the others, and ``unseen``, without one count of it.
 
     ``counts`` has ``gram`` and ``n``, ``lower`` the estimates of sequences shorter by one. The
     mass that discounts take off goes to the lower estimate. A sequence counted once is gone
-    without that count, and the shorter one then has a count less too.
+    without that count, and the shorter one then has a count less too. At a text's start it always has.
     """
     sizes = counts.groupBy(F.least("n", F.lit(5)).alias("k")).agg(F.count(F.lit(1)).alias("rows")).collect()
     discounts = F.array(*map(F.lit, map(float, _discounts({row["k"]: row["rows"] for row in sizes}))))
@@ -236,14 +242,15 @@ def _estimates(counts: DataFrame, length: int, lower: DataFrame | None) -> DataF
     contexts = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(off(n)).alias("taken"))
     if lower is None:
         even = F.lit(1 / (1 << SYMBOL_BITS))
-        rows = counts.select("*", even.alias("lower"), even.alias("lower unseen"))
+        rows = counts.select("*", even.alias("lower"), even.alias("below"))
     else:
         shorter = lower.select(F.col("gram").alias("shorter"), F.col("chance").alias("lower"),
                                F.col("unseen").alias("lower unseen"))
-        rows = counts.join(shorter, _last("gram", length - 1) == F.col("shorter"))
+        below = F.when((F.col("n") > 1) & ~_padded(length - 1), F.col("lower")).otherwise(F.col("lower unseen"))
+        rows = counts.join(shorter, _last("gram", length - 1) == F.col("shorter")).withColumn("below", below)
     chance = (n - off(n) + F.col("taken") * F.col("lower")) / F.col("total")
     rest, left = F.col("total") - 1, F.col("taken") - off(n) + off(n - 1)
-    below = F.when(n > 1, F.col("lower")).otherwise(F.col("lower unseen"))
+    below = F.col("below")
     unseen = F.when(rest > 0, (n - 1 - off(n - 1) + left * below) / rest).otherwise(below)
     return rows.join(contexts, context == F.col("context")).select("gram", chance.alias("chance"), unseen.alias("unseen"))
 
@@ -252,12 +259,14 @@ def fit_model(documents: DataFrame) -> DataFrame:
     """``gram`` (five characters as a number) and ``surprise``, the last one's in steps, for all that occur.
 
     The longest sequences have their numbers of occurrences, shorter ones the numbers of
-    different characters that stand before them.
+    different characters that stand before them. Nothing stands before a text's start, so
+    sequences from there have their occurrences at every length.
     """
     counts = {ORDER: stored(_occurrences(documents), "sequences")}
     for length in range(ORDER - 1, 0, -1):
         shorter = counts[length + 1].groupBy(_last("gram", length).alias("gram"))
-        counts[length] = stored(shorter.agg(F.count(F.lit(1)).alias("n")), "sequences")
+        number = F.when(_padded(length), F.col("n")).otherwise(1)
+        counts[length] = stored(shorter.agg(F.sum(number).alias("n")), "sequences")
     found = None
     for length in range(1, ORDER + 1):
         found = _estimates(counts[length], length, found)

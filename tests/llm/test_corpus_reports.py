@@ -267,7 +267,10 @@ def test_language_model_is_modified_kneser_ney(spark):
     def by_length(longest):
         found = {5: longest}
         for size in (4, 3, 2, 1):
-            found[size] = Counter(gram[1:] for gram in found[size + 1])
+            found[size] = Counter()
+            for gram, n in found[size + 1].items():
+                # Sequences from a text's start keep their occurrences.
+                found[size][gram[1:]] += n if gram[1] == "\t" else 1
         return found
 
     def discounts(counts):
@@ -293,7 +296,9 @@ def test_language_model_is_modified_kneser_ney(spark):
     found = {r.gram: r.surprise for r in quality.fit_model(
         spark.createDataFrame([(row,) for row in [*rows, *rows, None, ""]], "text string")).collect()}
     assert len(found) == len(occurrences)
-    for gram in list(occurrences)[::20]:
+    starts = [gram for gram in occurrences if gram[0] == "\t"]
+    assert any(occurrences[gram] > 1 for gram in starts)
+    for gram in [*starts, *list(occurrences)[::20]]:
         # Without one place of the sequence itself.
         others = by_length(+(occurrences - Counter([gram])))
         number = sum(ord(c) << 10 * k for k, c in enumerate(reversed(gram)))
